@@ -90,7 +90,7 @@ def build_dim_seller(merchants: DataFrame, order_lines: DataFrame,
     return add_surrogate_key(d, "seller_key", ["seller_id"])
 
 
-def build_dim_product(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+def product_attributes(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """One row per product with both category names, measures, volume and size bucket.
 
     ``categories`` is the translation lookup; without it the English name
@@ -116,14 +116,19 @@ def build_dim_product(products: DataFrame, categories: DataFrame | None = None)
     else:
         english = F.col("category_name_pt")
     volume = product_volume(F.col("length_cm"), F.col("height_cm"), F.col("width_cm"))
-    p = p.select(
+    return p.select(
         "product_id", "category_name_pt", "name_length", "description_length", "photos_qty",
         "weight_g", "length_cm", "height_cm", "width_cm",
         english.alias("category_name_en"),
         volume.alias("product_volume_cm3"),
         size_bucket(volume).alias("size_bucket"),
     )
-    return add_surrogate_key(p, "product_key", ["product_id"])
+
+
+def build_dim_product(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """The product dimension: ``product_attributes`` with a surrogate key."""
+    return add_surrogate_key(product_attributes(products, categories), "product_key",
+                             ["product_id"])
 
 
 def build_dim_geolocation(geo: DataFrame) -> DataFrame:
