@@ -38,3 +38,12 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
+
+
+def region_case_sql(state: str, regions: dict[str, tuple[str, ...]] = BRAZIL_REGIONS,
+                    default: str = UNKNOWN_REGION) -> str:
+    """The state-to-region mapping as a SQL CASE expression over column ``state``."""
+    whens = " ".join(
+        f"WHEN upper({state}) IN ({', '.join(repr(s) for s in states)}) THEN '{region}'"
+        for region, states in regions.items())
+    return f"CASE {whens} ELSE '{default}' END"

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
-from vitrine.plans.common import money_total, zero_money
+from vitrine.functions.geography import region_case_sql
+from vitrine.plans.common import (
+    MERCHANTS_SQL, PRODUCT_CATEGORY_SQL, money_total, month_sql, zero_money,
+)
 from vitrine.plans.dimensions import build_dim_seller, product_attributes
 from vitrine.sources.tables import SourceTables
 
@@ -90,3 +93,65 @@ def seller_onboarding_cohorts(spark: SparkSession, source_dir: str) -> DataFrame
                     .alias("first_month_orders"),
                     F.coalesce("first_month_revenue", zero_money())
                     .alias("first_month_revenue")))
+
+
+# Reference SQL (DuckDB) of the reports above.
+FREIGHT_SHARE_BY_SIZE_BUCKET_SQL = """
+WITH p AS (SELECT DISTINCT ON (product_id) product_id, product_weight_g AS w,
+                  product_length_cm * product_height_cm * product_width_cm AS v
+           FROM catalog_products),
+pb AS (SELECT product_id, w,
+              CASE WHEN v IS NULL OR isnan(v) THEN 'Unknown' WHEN v < 1000 THEN 'Small'
+                   WHEN v < 10000 THEN 'Medium' WHEN v < 50000 THEN 'Large' ELSE 'XLarge' END AS b
+       FROM p)
+SELECT pb.b AS size_bucket, count(*)::BIGINT AS lines, sum(l.price)::DECIMAL(20,2) AS price_total,
+       sum(l.freight_value)::DECIMAL(20,2) AS freight_total,
+       CASE WHEN sum(l.price) = 0 THEN NULL
+            ELSE 100.0 * CAST(sum(l.freight_value) AS DOUBLE) / CAST(sum(l.price) AS DOUBLE)
+       END AS freight_pct,
+       avg(pb.w) AS avg_weight_g
+FROM order_lines l LEFT JOIN pb ON pb.product_id = l.product_id
+WHERE l.price IS NOT NULL AND l.freight_value IS NOT NULL
+GROUP BY 1
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+WITH p AS (SELECT DISTINCT ON (product_id) product_id, product_category_name FROM catalog_products),
+u AS (SELECT p.product_id, p.product_category_name AS category_name,
+             CASE WHEN c.product_category_name IS NULL THEN 'missing' ELSE 'null_english' END
+                 AS reason
+      FROM p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+      WHERE p.product_category_name IS NOT NULL
+        AND (c.product_category_name IS NULL OR c.product_category_name_english IS NULL)),
+l AS (SELECT product_id, count(*) AS n FROM order_lines GROUP BY 1)
+SELECT category_name, reason, count(DISTINCT u.product_id)::BIGINT AS products,
+       coalesce(sum(l.n), 0)::BIGINT AS lines
+FROM u LEFT JOIN l ON l.product_id = u.product_id
+GROUP BY 1, 2
+"""
+
+SELLER_ONBOARDING_COHORTS_SQL = f"""
+WITH first AS (SELECT l.seller_id, CAST(min(o.order_purchase_timestamp) AS DATE) AS fd
+               FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id GROUP BY 1),
+sel AS (SELECT s.seller_id, {region_case_sql('s.seller_state')} AS region,
+               {month_sql('f.fd')} AS first_month
+        FROM {MERCHANTS_SQL} s LEFT JOIN first f ON f.seller_id = s.seller_id),
+sales AS (SELECT sel.first_month, sel.region,
+                 count(DISTINCT (l.seller_id, l.order_id)) AS orders, sum(l.price) AS rev
+          FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+          JOIN sel ON sel.seller_id = l.seller_id
+          WHERE {month_sql('o.order_purchase_timestamp')} = sel.first_month
+          GROUP BY 1, 2),
+cnt AS (SELECT first_month, region, count(*) AS sellers FROM sel GROUP BY 1, 2)
+SELECT cnt.first_month, cnt.region, sellers::BIGINT AS sellers,
+       coalesce(orders, 0)::BIGINT AS first_month_orders,
+       coalesce(rev, 0)::DECIMAL(20,2) AS first_month_revenue
+FROM cnt LEFT JOIN sales ON sales.first_month = cnt.first_month AND sales.region = cnt.region
+"""
+
+# Exact price lists per category; the report's quartiles are approximate.
+APPROX_PRICE_QUANTILES_EXACT_SQL = f"""
+SELECT pc.category_name_en, l.price
+FROM order_lines l LEFT JOIN {PRODUCT_CATEGORY_SQL} pc ON pc.product_id = l.product_id
+WHERE l.price IS NOT NULL
+"""

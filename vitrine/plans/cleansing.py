@@ -57,3 +57,45 @@ def clean_geolocation(geo: DataFrame) -> DataFrame:
     """One whole input point per non-NULL zip prefix (exact text), so the prefix is a key."""
     points = geo.where(F.col("geolocation_zip_code_prefix").isNotNull())
     return dedup_by_key(points, ["geolocation_zip_code_prefix"]).select(*geo.columns)
+
+
+# Typing of raw review rows in DuckDB SQL; __SOURCE__ names the raw rows.
+_TYPED_REVIEWS_SQL = r"""
+SELECT left(review_id, 32) AS review_id,
+       left(order_id, 32) AS order_id,
+       CASE WHEN regexp_full_match(review_score, ' *') THEN 0
+            WHEN regexp_full_match(review_score, ' *[+-]?[0-9]+ *')
+            THEN TRY_CAST(trim(review_score) AS INTEGER) END AS review_score,
+       review_comment_title,
+       review_comment_message,
+       CASE WHEN regexp_full_match(review_creation_date, ' *') THEN TIMESTAMP '1900-01-01'
+            WHEN regexp_full_match(review_creation_date,
+                 ' *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?)? *')
+            THEN TRY_CAST(regexp_replace(trim(review_creation_date), '(\.[0-9]{6})[0-9]$', '\1')
+                          AS TIMESTAMP) END AS review_creation_date,
+       CASE WHEN regexp_full_match(review_answer_timestamp, ' *') THEN TIMESTAMP '1900-01-01'
+            WHEN regexp_full_match(review_answer_timestamp,
+                 ' *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?)? *')
+            THEN TRY_CAST(regexp_replace(trim(review_answer_timestamp), '(\.[0-9]{6})[0-9]$',
+                                         '\1') AS TIMESTAMP) END AS review_answer_timestamp
+FROM __SOURCE__
+"""
+
+# Reference SQL (DuckDB) of the latest version per raw review id, typed and filtered;
+# ties on the answer time go to the smallest remaining columns, as in Spark.
+REVIEW_CLEANSE_LATEST_SQL = (
+    "SELECT * FROM ("
+    + _TYPED_REVIEWS_SQL.replace("__SOURCE__", """(
+        SELECT * FROM review_lines
+        QUALIFY row_number() OVER (
+            PARTITION BY review_id
+            ORDER BY review_answer_timestamp DESC NULLS LAST, order_id ASC NULLS LAST,
+                     review_score ASC NULLS LAST, review_comment_title ASC NULLS LAST,
+                     review_comment_message ASC NULLS LAST,
+                     review_creation_date ASC NULLS LAST) = 1)""")
+    + ") WHERE review_id IS NOT NULL AND review_score IS NOT NULL")
+
+# Reference SQL (DuckDB) of the typed reviews: every raw row whose score parses.
+REVIEW_CLEANSE_TYPED_SQL = (
+    "SELECT * FROM (" + _TYPED_REVIEWS_SQL.replace("__SOURCE__", "review_lines")
+    + ") WHERE review_score IS NOT NULL")

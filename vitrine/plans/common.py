@@ -80,3 +80,18 @@ def order_review_totals(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.sum("review_score").alias("score_sum"),
     )
+
+
+# DuckDB SQL views shared by the reference SQL of the reports: one row per
+# account or product (repeated source rows collapse) and the English category.
+BUYERS_SQL = "(SELECT DISTINCT ON (customer_id) * FROM buyers)"
+MERCHANTS_SQL = "(SELECT DISTINCT ON (seller_id) * FROM merchants)"
+PRODUCT_CATEGORY_SQL = """(
+    SELECT p.product_id,
+           coalesce(c.product_category_name_english, p.product_category_name) AS category_name_en
+    FROM (SELECT DISTINCT ON (product_id) * FROM catalog_products) p
+    LEFT JOIN category_names c ON c.product_category_name = p.product_category_name)"""
+
+
+def month_sql(ts: str) -> str:
+    return f"CAST(year({ts}) * 100 + month({ts}) AS INTEGER)"

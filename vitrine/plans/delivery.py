@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
-from vitrine.functions.geography import haversine_km
-from vitrine.plans.cleansing import clean_reviews_latest
-from vitrine.plans.common import buyer_accounts, order_review_totals, seller_accounts
+from vitrine.functions.geography import haversine_km, region_case_sql
+from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
+from vitrine.plans.common import (
+    BUYERS_SQL, MERCHANTS_SQL, buyer_accounts, month_sql, order_review_totals, seller_accounts,
+)
 from vitrine.plans.dimensions import build_dim_geolocation
-from vitrine.plans.facts import delivered_orders
+from vitrine.plans.facts import DELIVERED_ORDERS_SQL, delivered_orders
 from vitrine.sources.tables import SourceTables
 
 # Relative error of the approximate percentiles is 1 / QUANTILE_ACCURACY.
@@ -76,7 +78,9 @@ def late_delivery_list(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     sellers = src.order_lines.groupBy("order_id").agg(
         F.countDistinct("seller_id").alias("sellers"))
-    late = _delivered_with_state(src).where(F.col("is_late"))
+    states = src.buyers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state")
+    late = (delivered_orders(src.shop_orders).where(F.col("is_late"))
+            .join(states, "customer_id", "left"))
     return (late.join(sellers, "order_id", "left")
             .select("order_id", "customer_id", "customer_state",
                     F.col("order_purchase_timestamp").alias("purchased"),
@@ -178,3 +182,110 @@ def region_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("orders"),
                  F.sum("freight").cast("decimal(20,2)").alias("freight_total"),
                  F.avg("transit_days").alias("avg_transit_days")))
+
+
+# Reference SQL (DuckDB) of the reports above.
+DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL})
+SELECT upper(b.customer_state) AS customer_state, count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE is_late)::BIGINT AS late_orders,
+       100.0 * count(*) FILTER (WHERE is_late) / count(*) AS late_pct,
+       avg(delivery_days) AS avg_delivery_days, avg(delay_days) AS avg_delay_days
+FROM d LEFT JOIN {BUYERS_SQL} b ON b.customer_id = d.customer_id
+WHERE d.order_delivered_customer_date IS NOT NULL
+GROUP BY 1
+"""
+
+# Exact per-state figures; the report's percentiles are approximate.
+APPROX_DELIVERY_DAYS_EXACT_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL})
+SELECT upper(b.customer_state) AS customer_state, d.delivery_days
+FROM d LEFT JOIN {BUYERS_SQL} b ON b.customer_id = d.customer_id
+WHERE d.delivery_days IS NOT NULL
+"""
+
+ESTIMATE_ACCURACY_BY_MONTH_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL})
+SELECT {month_sql('order_purchase_timestamp')} AS month, count(*)::BIGINT AS orders,
+       avg(estimated_delivery_days) AS avg_estimated_days, avg(delivery_days) AS avg_delivery_days,
+       avg(estimated_delivery_days - delivery_days) AS avg_margin_days,
+       100.0 * count(*) FILTER (WHERE is_late) / count(*) AS late_pct
+FROM d WHERE order_delivered_customer_date IS NOT NULL
+GROUP BY 1
+"""
+
+LATE_DELIVERY_LIST_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+s AS (SELECT order_id, count(DISTINCT seller_id) AS n FROM order_lines GROUP BY 1)
+SELECT d.order_id, d.customer_id, b.customer_state, d.order_purchase_timestamp AS purchased,
+       d.order_delivered_customer_date AS delivered, d.order_estimated_delivery_date AS estimated,
+       d.delay_days, coalesce(s.n, 0)::BIGINT AS sellers
+FROM d LEFT JOIN {BUYERS_SQL} b ON b.customer_id = d.customer_id
+LEFT JOIN s ON s.order_id = d.order_id
+WHERE d.is_late
+"""
+
+DAILY_ORDER_STATUS_COUNTS_SQL = """
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, order_status,
+       count(*)::BIGINT AS orders, count(order_approved_at)::BIGINT AS approved,
+       count(order_delivered_carrier_date)::BIGINT AS handed_to_carrier,
+       count(order_delivered_customer_date)::BIGINT AS delivered_to_customer
+FROM shop_orders GROUP BY 1, 2
+"""
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+p AS (SELECT DISTINCT order_id, seller_id FROM order_lines WHERE seller_id IS NOT NULL),
+rv AS (SELECT order_id, count(*) AS n, sum(review_score) AS s
+       FROM ({REVIEW_CLEANSE_LATEST_SQL}) GROUP BY 1)
+SELECT p.seller_id, count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE d.is_late)::BIGINT AS late_orders,
+       avg(d.processing_days) AS avg_processing_days, count(rv.n)::BIGINT AS reviewed_orders,
+       sum(rv.s)::DOUBLE / sum(rv.n) AS avg_review_score
+FROM p JOIN d ON d.order_id = p.order_id LEFT JOIN rv ON rv.order_id = p.order_id
+GROUP BY 1
+"""
+
+SELLER_CUSTOMER_DISTANCE_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+one AS (SELECT order_id, min(seller_id) AS seller_id FROM order_lines GROUP BY 1
+        HAVING count(DISTINCT seller_id) = 1),
+geo AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat,
+               avg(geolocation_lng) AS lng
+        FROM geo_points WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1),
+x AS (SELECT d.delivery_days, d.is_late,
+             2 * 6371 * asin(sqrt(pow(sin(radians(cg.lat - sg.lat) / 2), 2)
+                 + cos(radians(sg.lat)) * cos(radians(cg.lat))
+                   * pow(sin(radians(cg.lng - sg.lng) / 2), 2))) AS dist
+      FROM d JOIN one ON one.order_id = d.order_id
+      JOIN {BUYERS_SQL} b ON b.customer_id = d.customer_id
+      JOIN geo cg ON cg.zip = b.customer_zip_code_prefix
+      JOIN {MERCHANTS_SQL} s ON s.seller_id = one.seller_id
+      JOIN geo sg ON sg.zip = s.seller_zip_code_prefix
+      WHERE cg.lat IS NOT NULL AND cg.lng IS NOT NULL AND sg.lat IS NOT NULL
+        AND sg.lng IS NOT NULL)
+SELECT CAST(floor(dist / 100) * 100 AS INTEGER) AS distance_band_km, count(*)::BIGINT AS deliveries,
+       avg(dist) AS avg_distance_km, avg(delivery_days) AS avg_delivery_days,
+       100.0 * count(*) FILTER (WHERE is_late) / count(*) AS late_pct
+FROM x GROUP BY 1
+"""
+
+REGION_FLOW_MATRIX_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+x AS (SELECT l.order_id, l.freight_value, d.transit_days,
+             {region_case_sql('s.seller_state')} AS seller_region,
+             {region_case_sql('b.customer_state')} AS customer_region
+      FROM order_lines l JOIN d ON d.order_id = l.order_id
+      LEFT JOIN {MERCHANTS_SQL} s ON s.seller_id = l.seller_id
+      LEFT JOIN {BUYERS_SQL} b ON b.customer_id = d.customer_id),
+per_group AS (SELECT seller_region, customer_region, count(*) AS lines,
+                     count(DISTINCT order_id) AS orders, sum(freight_value) AS freight
+              FROM x GROUP BY 1, 2),
+per_order AS (SELECT DISTINCT seller_region, customer_region, order_id, transit_days FROM x),
+transit AS (SELECT seller_region, customer_region, avg(transit_days) AS t FROM per_order
+            GROUP BY 1, 2)
+SELECT g.seller_region, g.customer_region, g.lines::BIGINT AS lines, g.orders::BIGINT AS orders,
+       g.freight::DECIMAL(20,2) AS freight_total, t.t AS avg_transit_days
+FROM per_group g JOIN transit t
+  ON t.seller_region = g.seller_region AND t.customer_region = g.customer_region
+"""

@@ -168,3 +168,25 @@ def build_fact_reviews(reviews: DataFrame, orders: DataFrame, dim_order: DataFra
     )
     return add_surrogate_key(r, "review_sk", ["review_id", "order_id", "review_date_key",
                                               "review_score"])
+
+
+def _days_sql(start: str, end: str) -> str:
+    return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 86400000000.0) AS INTEGER)"
+
+
+# Reference SQL (DuckDB) of delivered orders with their lead-time measures.
+DELIVERED_ORDERS_SQL = f"""
+SELECT *,
+       {_days_sql('order_purchase_timestamp', 'order_delivered_customer_date')} AS delivery_days,
+       {_days_sql('order_approved_at', 'order_delivered_carrier_date')} AS processing_days,
+       {_days_sql('order_delivered_carrier_date', 'order_delivered_customer_date')} AS transit_days,
+       {_days_sql('order_purchase_timestamp', 'order_estimated_delivery_date')}
+           AS estimated_delivery_days,
+       coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS is_late,
+       CASE WHEN {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')} < 0
+            THEN 0
+            ELSE {_days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')}
+       END AS delay_days
+FROM shop_orders
+WHERE order_status = 'delivered'
+"""

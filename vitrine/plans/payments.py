@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
 from vitrine.plans.common import (
-    money_total, order_line_totals, order_paid_totals, zero_money,
+    month_sql, money_total, order_line_totals, order_paid_totals, zero_money,
 )
 from vitrine.sources.tables import SourceTables
 
@@ -75,3 +75,56 @@ def cancelled_order_value(spark: SparkSession, source_dir: str,
                  F.coalesce(money_total("paid_total"), zero_money()).alias("paid_total"),
                  F.coalesce(money_total("items_total"), zero_money()).alias("items_total"),
                  F.count(F.when(F.col("items_total").isNull(), 1)).alias("orders_without_lines")))
+
+
+# Reference SQL (DuckDB) of the reports above.
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH g AS (
+    SELECT {month_sql('o.order_purchase_timestamp')} AS month, p.payment_type,
+           count(*) AS payments, count(DISTINCT p.order_id) AS orders,
+           sum(p.payment_value) AS value
+    FROM order_payments p LEFT JOIN shop_orders o ON o.order_id = p.order_id
+    GROUP BY 1, 2)
+SELECT month, payment_type, payments::BIGINT AS payments, orders::BIGINT AS orders,
+       value::DECIMAL(20,2) AS value,
+       CASE WHEN sum(value) OVER (PARTITION BY month) = 0 THEN NULL
+            ELSE 100.0 * CAST(value AS DOUBLE)
+                 / CAST(sum(value) OVER (PARTITION BY month) AS DOUBLE) END AS value_share_pct
+FROM g
+"""
+
+INSTALLMENT_PROFILE_SQL = """
+SELECT payment_type, payment_installments, count(*)::BIGINT AS payments,
+       count(DISTINCT order_id)::BIGINT AS orders, sum(payment_value)::DECIMAL(20,2) AS total_value,
+       avg(CAST(payment_value AS DOUBLE)) AS avg_value
+FROM order_payments GROUP BY 1, 2
+"""
+
+_ORDER_TOTALS_SQL = """
+    items AS (SELECT order_id, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS v
+              FROM order_lines GROUP BY 1),
+    paid AS (SELECT order_id, sum(payment_value) AS v FROM order_payments GROUP BY 1)"""
+
+PAYMENT_RECONCILIATION_BY_ORDER_SQL = f"""
+WITH {_ORDER_TOTALS_SQL},
+a AS (SELECT coalesce(items.order_id, paid.order_id) AS order_id,
+             coalesce(items.v, 0) AS items_total, coalesce(paid.v, 0) AS paid_total
+      FROM items FULL JOIN paid ON items.order_id = paid.order_id)
+SELECT a.order_id, items_total::DECIMAL(20,2) AS items_total, paid_total::DECIMAL(20,2) AS paid_total,
+       (paid_total - items_total)::DECIMAL(21,2) AS difference, o.order_status
+FROM a LEFT JOIN shop_orders o ON o.order_id = a.order_id
+WHERE items_total <> paid_total
+"""
+
+CANCELLED_ORDER_VALUE_SQL = f"""
+WITH {_ORDER_TOTALS_SQL},
+lost AS (SELECT order_id, order_status, {month_sql('order_purchase_timestamp')} AS month
+         FROM shop_orders WHERE order_status IN ('canceled', 'unavailable'))
+SELECT lost.month, lost.order_status, count(*)::BIGINT AS orders,
+       coalesce(sum(paid.v), 0)::DECIMAL(20,2) AS paid_total,
+       coalesce(sum(items.v), 0)::DECIMAL(20,2) AS items_total,
+       count(*) FILTER (WHERE items.order_id IS NULL)::BIGINT AS orders_without_lines
+FROM lost LEFT JOIN items ON items.order_id = lost.order_id
+LEFT JOIN paid ON paid.order_id = lost.order_id
+GROUP BY 1, 2
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.codes import has_comment, is_negative_review
 from vitrine.functions.durations import elapsed_hours
-from vitrine.plans.cleansing import clean_reviews_latest
+from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
+from vitrine.plans.common import PRODUCT_CATEGORY_SQL, month_sql
 from vitrine.plans.dimensions import product_attributes
-from vitrine.plans.facts import delivered_orders
+from vitrine.plans.facts import DELIVERED_ORDERS_SQL, delivered_orders
 from vitrine.sources.tables import SourceTables
 
 
@@ -69,3 +70,38 @@ def review_answer_time_by_month(spark: SparkSession, source_dir: str) -> DataFra
                  F.max("hours").alias("max_hours"),
                  F.count(F.when(F.col("hours") < 0, 1)).alias("answered_before_creation"),
                  (F.avg(F.col("commented").cast("double")) * 100.0).alias("comment_pct")))
+
+
+# Reference SQL (DuckDB) of the reports above.
+REVIEW_SCORE_BY_DELAY_SQL = f"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}), d AS ({DELIVERED_ORDERS_SQL})
+SELECT d.delay_days, count(*)::BIGINT AS reviews, avg(rl.review_score) AS avg_score,
+       100.0 * count(*) FILTER (WHERE rl.review_score <= 2) / count(*) AS negative_pct
+FROM rl JOIN d ON d.order_id = rl.order_id
+GROUP BY 1
+"""
+
+NEGATIVE_REVIEW_RATE_BY_CATEGORY_SQL = f"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}),
+oc AS (SELECT DISTINCT l.order_id, pc.category_name_en
+       FROM order_lines l LEFT JOIN {PRODUCT_CATEGORY_SQL} pc ON pc.product_id = l.product_id)
+SELECT oc.category_name_en, count(*)::BIGINT AS reviews,
+       count(*) FILTER (WHERE rl.review_score <= 2)::BIGINT AS negative,
+       100.0 * count(*) FILTER (WHERE rl.review_score <= 2) / count(*) AS negative_pct,
+       avg(rl.review_score) AS avg_score
+FROM rl JOIN oc ON oc.order_id = rl.order_id
+GROUP BY 1
+"""
+
+REVIEW_ANSWER_TIME_BY_MONTH_SQL = f"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}),
+f AS (SELECT {month_sql('review_creation_date')} AS month,
+             (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0
+                 AS h,
+             review_comment_message IS NOT NULL AS c
+      FROM rl)
+SELECT month, count(*)::BIGINT AS reviews, avg(h) AS avg_hours, min(h) AS min_hours,
+       max(h) AS max_hours, count(*) FILTER (WHERE h < 0)::BIGINT AS answered_before_creation,
+       100.0 * count(*) FILTER (WHERE c) / count(*) AS comment_pct
+FROM f WHERE h IS NOT NULL GROUP BY 1
+"""

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import (
     BRAZIL_FIXED_HOLIDAYS, is_fixed_holiday, is_weekend, iso_day_of_week, to_month_key,
 )
-from vitrine.plans.common import money_total, seller_accounts
+from vitrine.functions.geography import region_case_sql
+from vitrine.plans.common import (
+    MERCHANTS_SQL, PRODUCT_CATEGORY_SQL, money_total, month_sql, seller_accounts,
+)
 from vitrine.plans.dimensions import product_attributes
 from vitrine.sources.tables import SourceTables
 
@@ -177,3 +180,106 @@ def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
 
+
+
+# Reference SQL (DuckDB) of the reports above.
+CATEGORY_REVENUE_SQL = f"""
+SELECT pc.category_name_en, count(*)::BIGINT AS lines, count(DISTINCT l.order_id)::BIGINT AS orders,
+       sum(l.price)::DECIMAL(20,2) AS revenue, sum(l.freight_value)::DECIMAL(20,2) AS freight
+FROM order_lines l LEFT JOIN {PRODUCT_CATEGORY_SQL} pc ON pc.product_id = l.product_id
+GROUP BY pc.category_name_en
+"""
+
+SELLER_MONTHLY_REVENUE_SQL = f"""
+SELECT l.seller_id, {month_sql('o.order_purchase_timestamp')} AS month, count(*)::BIGINT AS lines,
+       count(DISTINCT l.order_id)::BIGINT AS orders, sum(l.price)::DECIMAL(20,2) AS revenue,
+       sum(l.freight_value)::DECIMAL(20,2) AS freight
+FROM order_lines l LEFT JOIN shop_orders o ON o.order_id = l.order_id
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_MONTH_SELLER_REGION_SQL = f"""
+SELECT {month_sql('o.order_approved_at')} AS month,
+       CASE WHEN s.seller_id IS NULL THEN NULL ELSE {region_case_sql('s.seller_state')} END
+           AS seller_region,
+       count(*)::BIGINT AS lines, sum(l.price)::DECIMAL(20,2) AS revenue,
+       sum(l.freight_value)::DECIMAL(20,2) AS freight
+FROM order_lines l
+LEFT JOIN shop_orders o ON o.order_id = l.order_id
+LEFT JOIN {MERCHANTS_SQL} s ON s.seller_id = l.seller_id
+GROUP BY 1, 2
+"""
+
+TOP_SELLERS_BY_REVENUE_SQL = f"""
+WITH agg AS (
+    SELECT seller_id, sum(price)::DECIMAL(20,2) AS revenue, count(*)::BIGINT AS lines,
+           count(DISTINCT order_id)::BIGINT AS orders
+    FROM order_lines WHERE seller_id IS NOT NULL
+    GROUP BY seller_id HAVING sum(price) IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, seller_id) AS rank FROM agg)
+SELECT rank::INTEGER AS rank, r.seller_id, revenue, lines, orders, s.seller_state
+FROM ranked r LEFT JOIN {MERCHANTS_SQL} s ON s.seller_id = r.seller_id
+WHERE rank <= 10
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH agg AS (
+    SELECT product_id, count(*)::BIGINT AS units, sum(price)::DECIMAL(20,2) AS revenue
+    FROM order_lines GROUP BY product_id),
+ranked AS (
+    SELECT pc.category_name_en, agg.*,
+           row_number() OVER (PARTITION BY pc.category_name_en
+                              ORDER BY units DESC, revenue DESC NULLS LAST, agg.product_id) AS rank
+    FROM agg JOIN {PRODUCT_CATEGORY_SQL} pc ON pc.product_id = agg.product_id)
+SELECT category_name_en, rank::INTEGER AS rank, product_id, units, revenue
+FROM ranked WHERE rank <= 3
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH per AS (
+    SELECT o.order_id, count(l.order_id) AS item_count,
+           CASE WHEN count(l.order_id) > 0
+                THEN sum(coalesce(l.price, 0) + coalesce(l.freight_value, 0)) END AS value,
+           count(DISTINCT l.product_id) AS products
+    FROM shop_orders o LEFT JOIN order_lines l ON l.order_id = o.order_id
+    GROUP BY o.order_id)
+SELECT item_count::BIGINT AS item_count, count(*)::BIGINT AS orders,
+       avg(value)::DOUBLE AS avg_order_value, avg(products)::DOUBLE AS distinct_products_avg
+FROM per GROUP BY item_count
+"""
+
+MULTI_SELLER_ORDERS_SQL = """
+SELECT order_id, count(DISTINCT seller_id)::BIGINT AS sellers,
+       list_sort(list_distinct(list(seller_id))) AS seller_ids, count(*)::BIGINT AS lines,
+       sum(price)::DECIMAL(20,2) AS price_total
+FROM order_lines GROUP BY order_id HAVING count(DISTINCT seller_id) >= 2
+"""
+
+_HOLIDAY_LIST = ", ".join(f"'{h}'" for h in BRAZIL_FIXED_HOLIDAYS)
+
+HOLIDAY_WEEKEND_REVENUE_SQL = f"""
+SELECT year(o.order_purchase_timestamp)::INTEGER AS year,
+       CASE WHEN strftime(o.order_purchase_timestamp, '%m-%d') IN ({_HOLIDAY_LIST}) THEN 'holiday'
+            WHEN isodow(o.order_purchase_timestamp) >= 6 THEN 'weekend' ELSE 'weekday' END
+           AS day_type,
+       count(DISTINCT CAST(o.order_purchase_timestamp AS DATE))::BIGINT AS days,
+       count(DISTINCT l.order_id)::BIGINT AS orders, sum(l.price)::DECIMAL(20,2) AS revenue
+FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+GROUP BY 1, 2
+"""
+
+PURCHASE_HOUR_WEEKDAY_PATTERN_SQL = """
+SELECT isodow(o.order_purchase_timestamp)::INTEGER AS day_of_week,
+       hour(o.order_purchase_timestamp)::INTEGER AS purchase_hour,
+       count(DISTINCT l.order_id)::BIGINT AS orders, count(*)::BIGINT AS lines,
+       sum(l.price)::DECIMAL(20,2) AS revenue
+FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id
+GROUP BY 1, 2
+"""
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = """
+WITH s AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS orders
+FROM s a JOIN s b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2
+"""
