@@ -22,7 +22,7 @@ from vitrine.functions.codes import (
     ORDER_STATUS_DESCRIPTIONS, PAYMENT_TYPE_DESCRIPTIONS, describe_code, is_success_status,
     is_terminal_status, product_volume, size_bucket,
 )
-from vitrine.functions.geography import state_to_region
+from vitrine.functions.geography import region_case_sql, state_to_region
 from vitrine.operators.dedup import dedup_by_key
 from vitrine.operators.keys import add_surrogate_key
 from vitrine.operators.lookups import broadcast_lookup, lookup_key
@@ -188,3 +188,86 @@ def build_dim_order(orders: DataFrame, dim_customer: DataFrame, dim_orderstatus:
         "item_count",
     )
     return add_surrogate_key(o, "order_key", ["order_id"])
+
+
+# Reference SQL (DuckDB) of the dimensions without their surrogate keys (the
+# assignment of keys is free; tests check them separately).
+def _describe_sql(col: str, descriptions: dict[str, str]) -> str:
+    whens = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in descriptions.items())
+    return f"CASE {whens} ELSE '' END"
+
+
+def _date_key_sql(ts: str) -> str:
+    return f"CAST(year({ts}) * 10000 + month({ts}) * 100 + day({ts}) AS INTEGER)"
+
+
+DIM_CUSTOMER_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code_prefix,
+       lower(customer_city) AS city, customer_state AS state
+FROM (SELECT DISTINCT ON (customer_id) * FROM buyers)
+"""
+
+DIM_SELLER_SQL = f"""
+WITH first AS (SELECT l.seller_id, CAST(min(o.order_purchase_timestamp) AS DATE) AS first_order_date
+               FROM order_lines l JOIN shop_orders o ON o.order_id = l.order_id GROUP BY 1)
+SELECT s.seller_id, s.seller_zip_code_prefix AS zip_code_prefix, lower(s.seller_city) AS city,
+       s.seller_state AS state, {region_case_sql('s.seller_state')} AS region,
+       f.first_order_date, DATE '2016-01-01' AS start_date, CAST(NULL AS DATE) AS end_date,
+       true AS is_current
+FROM (SELECT DISTINCT ON (seller_id) * FROM merchants) s
+LEFT JOIN first f ON f.seller_id = s.seller_id
+"""
+
+DIM_PRODUCT_SQL = """
+WITH p AS (SELECT DISTINCT ON (product_id) * FROM catalog_products),
+v AS (SELECT p.*, c.product_category_name_english AS en,
+             product_length_cm * product_height_cm * product_width_cm AS vol
+      FROM p LEFT JOIN category_names c ON c.product_category_name = p.product_category_name)
+SELECT product_id, product_category_name AS category_name_pt, product_name_lenght AS name_length,
+       product_description_lenght AS description_length, product_photos_qty AS photos_qty,
+       product_weight_g AS weight_g, product_length_cm AS length_cm,
+       product_height_cm AS height_cm, product_width_cm AS width_cm,
+       coalesce(en, product_category_name) AS category_name_en, vol AS product_volume_cm3,
+       CASE WHEN vol IS NULL OR isnan(vol) THEN 'Unknown' WHEN vol < 1000 THEN 'Small'
+            WHEN vol < 10000 THEN 'Medium' WHEN vol < 50000 THEN 'Large' ELSE 'XLarge' END
+           AS size_bucket
+FROM v
+"""
+
+DIM_GEOLOCATION_SQL = f"""
+WITH g AS (
+    SELECT geolocation_zip_code_prefix AS zip_code_prefix, avg(geolocation_lat) AS avg_lat,
+           avg(geolocation_lng) AS avg_lng,
+           mode() WITHIN GROUP (ORDER BY geolocation_city) AS city,
+           max(geolocation_state) AS state
+    FROM geo_points WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1)
+SELECT zip_code_prefix, avg_lat, avg_lng, lower(city) AS city, state,
+       {region_case_sql('state')} AS region
+FROM g
+"""
+
+DIM_PAYMENTTYPE_SQL = f"""
+SELECT payment_type, {_describe_sql('payment_type', PAYMENT_TYPE_DESCRIPTIONS)} AS description_vn
+FROM (SELECT DISTINCT payment_type FROM order_payments WHERE payment_type IS NOT NULL)
+"""
+
+DIM_ORDERSTATUS_SQL = f"""
+SELECT order_status,
+       order_status IN ('delivered', 'unavailable', 'canceled') AS is_terminal,
+       order_status = 'delivered' AS is_success,
+       {_describe_sql('order_status', ORDER_STATUS_DESCRIPTIONS)} AS description_vn
+FROM (SELECT DISTINCT order_status FROM shop_orders WHERE order_status IS NOT NULL)
+"""
+
+# Keys replaced by whether a member exists.
+DIM_ORDER_SQL = f"""
+WITH n AS (SELECT order_id, count(*) AS item_count FROM order_lines GROUP BY 1)
+SELECT o.order_id,
+       coalesce(o.customer_id IN (SELECT customer_id FROM buyers), false) AS has_customer_key,
+       o.order_status IS NOT NULL AS has_order_status_key,
+       {_date_key_sql('o.order_purchase_timestamp')} AS purchase_date_key,
+       {_date_key_sql('o.order_approved_at')} AS approved_date_key,
+       {_date_key_sql('o.order_estimated_delivery_date')} AS estimated_delivery_key,
+       n.item_count::BIGINT AS item_count
+FROM shop_orders o LEFT JOIN n ON n.order_id = o.order_id
+"""

@@ -18,6 +18,7 @@ from vitrine.functions.codes import (
 )
 from vitrine.functions.durations import delay_days, elapsed_days, elapsed_hours, is_late
 from vitrine.operators.keys import add_surrogate_key
+from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL
 from vitrine.operators.lookups import lookup, lookup_key
 
 DELIVERED = "delivered"
@@ -190,3 +191,73 @@ SELECT *,
 FROM shop_orders
 WHERE order_status = 'delivered'
 """
+
+
+def _date_key_sql(ts: str) -> str:
+    return f"CAST(year({ts}) * 10000 + month({ts}) * 100 + day({ts}) AS INTEGER)"
+
+
+# Reference SQL (DuckDB) of the facts without surrogate keys; dimension keys
+# are replaced by whether the member exists (tests check the key values).
+FACT_SALE_SQL = f"""
+SELECT {_date_key_sql('o.order_approved_at')} AS sale_date_key,
+       coalesce(o.customer_id IN (SELECT customer_id FROM buyers), false) AS has_customer_key,
+       coalesce(l.seller_id IN (SELECT seller_id FROM merchants), false) AS has_seller_key,
+       coalesce(l.product_id IN (SELECT product_id FROM catalog_products), false) AS has_product_key,
+       o.order_id IS NOT NULL AS has_order_key,
+       l.order_id, l.order_item_id, l.price, l.freight_value,
+       CAST(hour(o.order_purchase_timestamp) AS INTEGER) AS purchase_hour,
+       l.seller_id, l.product_id, o.customer_id
+FROM order_lines l LEFT JOIN shop_orders o ON o.order_id = l.order_id
+"""
+
+FACT_PAYMENT_SQL = f"""
+SELECT {_date_key_sql('o.order_approved_at')} AS payment_date_key,
+       p.payment_type IS NOT NULL AS has_payment_type_key, o.order_id IS NOT NULL AS has_order_key,
+       p.order_id, p.payment_sequential, p.payment_installments, p.payment_value, p.payment_type
+FROM order_payments p LEFT JOIN shop_orders o ON o.order_id = p.order_id
+"""
+
+FACT_DELIVERY_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+w AS (SELECT product_id, sum(product_weight_g) AS ws, count(product_weight_g) AS wn
+      FROM catalog_products GROUP BY 1),
+r AS (SELECT l.order_id,
+             arg_min(l.seller_id, l.order_item_id) FILTER (WHERE l.seller_id IS NOT NULL)
+                 AS seller_id,
+             sum(l.freight_value) AS freight_value,
+             sum(w.ws) / CAST(sum(w.wn) AS DOUBLE) AS avg_weight_g
+      FROM order_lines l LEFT JOIN w ON w.product_id = l.product_id GROUP BY 1),
+geo AS (SELECT DISTINCT geolocation_zip_code_prefix AS zip FROM geo_points
+        WHERE geolocation_zip_code_prefix IS NOT NULL)
+SELECT {_date_key_sql('d.order_delivered_customer_date')} AS delivered_date_key,
+       {_date_key_sql('d.order_approved_at')} AS approved_date_key,
+       coalesce(r.seller_id IN (SELECT seller_id FROM merchants), false) AS has_seller_key,
+       coalesce(d.customer_id IN (SELECT customer_id FROM buyers), false) AS has_customer_key,
+       true AS has_order_key,
+       coalesce(b.customer_zip_code_prefix IN (SELECT zip FROM geo), false) AS has_geo_customer_key,
+       coalesce(m.seller_zip_code_prefix IN (SELECT zip FROM geo), false) AS has_geo_seller_key,
+       d.order_id, d.delivery_days, d.processing_days, d.transit_days, d.estimated_delivery_days,
+       d.is_late, d.delay_days, r.freight_value::DECIMAL(20,2) AS freight_value, r.avg_weight_g,
+       r.seller_id
+FROM d LEFT JOIN r ON r.order_id = d.order_id
+LEFT JOIN buyers b ON b.customer_id = d.customer_id
+LEFT JOIN merchants m ON m.seller_id = r.seller_id
+"""
+
+FACT_REVIEWS_SQL = f"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL})
+SELECT {_date_key_sql('rl.review_answer_timestamp')} AS review_date_key,
+       {_date_key_sql('rl.review_creation_date')} AS creation_date_key,
+       coalesce(o.customer_id IN (SELECT customer_id FROM buyers), false) AS has_customer_key,
+       o.order_id IS NOT NULL AS has_order_key,
+       rl.order_id, rl.review_id, rl.review_score,
+       CASE WHEN rl.review_score IN (1, 2) THEN 'Poor' WHEN rl.review_score = 3 THEN 'Average'
+            WHEN rl.review_score = 4 THEN 'Good' WHEN rl.review_score = 5 THEN 'Excellent' END
+           AS review_score_label,
+       rl.review_score <= 2 AS is_negative, rl.review_comment_message IS NOT NULL AS has_comment,
+       (epoch_us(rl.review_answer_timestamp) - epoch_us(rl.review_creation_date)) / 3600000000.0
+           AS answer_time_hours,
+       o.customer_id
+FROM rl LEFT JOIN shop_orders o ON o.order_id = rl.order_id
+"""
