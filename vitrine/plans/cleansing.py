@@ -10,6 +10,10 @@ from vitrine.operators.dedup import dedup_by_key, latest_per_key
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title",
                   "review_comment_message", "review_creation_date", "review_answer_timestamp")
+# Order of versions of one raw review: the answer-time text first, then the
+# remaining columns as tie-breakers; greater is newer and NULL is lowest.
+REVIEW_VERSION_ORDER = ("review_answer_timestamp", "order_id", "review_score",
+                        "review_comment_title", "review_comment_message", "review_creation_date")
 
 
 def type_reviews(raw: DataFrame) -> DataFrame:
@@ -37,18 +41,14 @@ def clean_reviews_latest(raw: DataFrame) -> DataFrame:
     """The latest landed version of each raw review id, typed.
 
     Versions are ranked by the raw answer-time text (NULL lowest) within the
-    uncut id; the kept version is dropped when its id is missing or its score
-    does not parse, even if an older version would have parsed.  Rows without
-    an id are removed before ranking: they would all be dropped anyway, and
-    this keeps a large NULL-id group out of the window.
+    uncut id, ties going to the greatest remaining columns; the kept version
+    is dropped when its id is missing or its score does not parse, even if an
+    older version would have parsed.  Rows without an id are removed before
+    ranking: they would all be dropped anyway, and this keeps a large NULL-id
+    group out of the window.
     """
-    ranked = latest_per_key(
-        raw.where(F.col("review_id").isNotNull()),
-        ["review_id"],
-        [F.col("review_answer_timestamp").desc_nulls_last(),
-         *[F.col(c).asc_nulls_last() for c in REVIEW_COLUMNS if c not in
-           ("review_id", "review_answer_timestamp")]],
-    )
+    ranked = latest_per_key(raw.where(F.col("review_id").isNotNull()), ["review_id"],
+                            [F.col(c).desc_nulls_last() for c in REVIEW_VERSION_ORDER])
     typed = type_reviews(ranked)
     return typed.where(F.col("review_id").isNotNull() & F.col("review_score").isNotNull())
 
@@ -82,17 +82,17 @@ FROM __SOURCE__
 """
 
 # Reference SQL (DuckDB) of the latest version per raw review id, typed and filtered;
-# ties on the answer time go to the smallest remaining columns, as in Spark.
+# ties on the answer time go to the greatest remaining columns, as in Spark.
 REVIEW_CLEANSE_LATEST_SQL = (
     "SELECT * FROM ("
     + _TYPED_REVIEWS_SQL.replace("__SOURCE__", """(
         SELECT * FROM review_lines
         QUALIFY row_number() OVER (
             PARTITION BY review_id
-            ORDER BY review_answer_timestamp DESC NULLS LAST, order_id ASC NULLS LAST,
-                     review_score ASC NULLS LAST, review_comment_title ASC NULLS LAST,
-                     review_comment_message ASC NULLS LAST,
-                     review_creation_date ASC NULLS LAST) = 1)""")
+            ORDER BY review_answer_timestamp DESC NULLS LAST, order_id DESC NULLS LAST,
+                     review_score DESC NULLS LAST, review_comment_title DESC NULLS LAST,
+                     review_comment_message DESC NULLS LAST,
+                     review_creation_date DESC NULLS LAST) = 1)""")
     + ") WHERE review_id IS NOT NULL AND review_score IS NOT NULL")
 
 # Reference SQL (DuckDB) of the typed reviews: every raw row whose score parses.

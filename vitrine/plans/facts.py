@@ -35,16 +35,15 @@ def order_context(orders: DataFrame, dim_order: DataFrame, columns: list[str]) -
                   ["order_key", "customer_key"])
 
 
-def build_fact_sale(order_lines: DataFrame, orders: DataFrame, dim_seller: DataFrame,
-                    dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
-    """One row per order line, whatever the order status.
+def sale_order_context(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """The order-level columns of a sales row, one row per order."""
+    return order_context(orders, dim_order,
+                         ["customer_id", "order_approved_at", "order_purchase_timestamp"])
 
-    The date key comes from the order's approval time, the hour from its
-    purchase time.  Customer and order keys come through the order dimension,
-    whose customer key is that of the customer dimension.
-    """
-    ctx = order_context(orders, dim_order,
-                        ["customer_id", "order_approved_at", "order_purchase_timestamp"])
+
+def sale_rows(order_lines: DataFrame, ctx: DataFrame, dim_seller: DataFrame,
+              dim_product: DataFrame) -> DataFrame:
+    """Sales rows of ``order_lines`` without the surrogate key (see ``build_fact_sale``)."""
     f = order_lines.join(ctx, "order_id", "left")
     f = lookup_key(f, current_rows(dim_seller), "seller_id", "seller_key")
     f = lookup_key(f, dim_product, "product_id", "product_key")
@@ -55,7 +54,19 @@ def build_fact_sale(order_lines: DataFrame, orders: DataFrame, dim_seller: DataF
         F.hour("order_purchase_timestamp").alias("purchase_hour"),
         "seller_id", "product_id", "customer_id",
     )
-    return add_surrogate_key(f, "sale_sk", ["order_id", "order_item_id"])
+    return f
+
+
+def build_fact_sale(order_lines: DataFrame, orders: DataFrame, dim_seller: DataFrame,
+                    dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """One row per order line, whatever the order status.
+
+    The date key comes from the order's approval time, the hour from its
+    purchase time.  Customer and order keys come through the order dimension,
+    whose customer key is that of the customer dimension.
+    """
+    rows = sale_rows(order_lines, sale_order_context(orders, dim_order), dim_seller, dim_product)
+    return add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"])
 
 
 def build_fact_payment(payments: DataFrame, orders: DataFrame, dim_paymenttype: DataFrame,
