@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.geography import region_case_sql
+from vitrine.operators.dedup import dedup_by_key
 from vitrine.plans.common import (
     MERCHANTS_SQL, PRODUCT_CATEGORY_SQL, money_total, month_sql, zero_money,
 )
@@ -57,9 +58,10 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("product_category_name").alias("category_name"),
         F.col("product_category_name_english").alias("english"),
         F.lit(True).alias("__listed")).dropDuplicates(["category_name"])
-    products = (src.catalog_products.dropDuplicates(["product_id"])
-                .where(F.col("product_category_name").isNotNull())
-                .select("product_id", F.col("product_category_name").alias("category_name"))
+    products = (dedup_by_key(src.catalog_products.select(
+                    "product_id", F.col("product_category_name").alias("category_name")),
+                    ["product_id"])
+                .where(F.col("category_name").isNotNull())
                 .join(names, "category_name", "left")
                 .where(F.col("__listed").isNull() | F.col("english").isNull())
                 .withColumn("reason", F.when(F.col("__listed").isNull(), F.lit("missing"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import parse_timestamp, parse_whole_number, truncate_id
-from vitrine.operators.dedup import dedup_by_key, latest_per_key
+from vitrine.operators.dedup import latest_per_key, one_row_per_key
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title",
                   "review_comment_message", "review_creation_date", "review_answer_timestamp")
@@ -56,7 +56,7 @@ def clean_reviews_latest(raw: DataFrame) -> DataFrame:
 def clean_geolocation(geo: DataFrame) -> DataFrame:
     """One whole input point per non-NULL zip prefix (exact text), so the prefix is a key."""
     points = geo.where(F.col("geolocation_zip_code_prefix").isNotNull())
-    return dedup_by_key(points, ["geolocation_zip_code_prefix"]).select(*geo.columns)
+    return one_row_per_key(points, ["geolocation_zip_code_prefix"]).select(*geo.columns)
 
 
 # Typing of raw review rows in DuckDB SQL; __SOURCE__ names the raw rows.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.geography import haversine_km, region_case_sql
+from vitrine.operators.dedup import dedup_by_key
 from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
 from vitrine.plans.common import (
     BUYERS_SQL, MERCHANTS_SQL, buyer_accounts, month_sql, order_review_totals, seller_accounts,
@@ -78,7 +79,7 @@ def late_delivery_list(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     sellers = src.order_lines.groupBy("order_id").agg(
         F.countDistinct("seller_id").alias("sellers"))
-    states = src.buyers.dropDuplicates(["customer_id"]).select("customer_id", "customer_state")
+    states = dedup_by_key(src.buyers.select("customer_id", "customer_state"), ["customer_id"])
     late = (delivered_orders(src.shop_orders).where(F.col("is_late"))
             .join(states, "customer_id", "left"))
     return (late.join(sellers, "order_id", "left")

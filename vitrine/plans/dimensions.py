@@ -168,16 +168,18 @@ def order_item_counts(order_lines: DataFrame) -> DataFrame:
     return order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
 
 
-def build_dim_order(orders: DataFrame, dim_customer: DataFrame, dim_orderstatus: DataFrame,
+def build_dim_order(orders: DataFrame, customer_keys: DataFrame, status_keys: DataFrame,
                     order_lines: DataFrame) -> DataFrame:
     """Every order row with customer and status keys, three date keys and its line count.
 
+    ``customer_keys`` and ``status_keys`` map natural keys to the keys of the
+    customer and status dimensions (the dimensions themselves will do).
     ``item_count`` is NULL, not 0, for an order without lines.
     """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_approved_at", "order_estimated_delivery_date")
-    o = lookup_key(o, dim_customer, "customer_id", "customer_key")
-    o = lookup_key(o, dim_orderstatus.withColumnRenamed("status_key", "order_status_key"),
+    o = lookup_key(o, customer_keys, "customer_id", "customer_key")
+    o = lookup_key(o, status_keys.withColumnRenamed("status_key", "order_status_key"),
                    "order_status", "order_status_key")
     o = o.join(order_item_counts(order_lines), "order_id", "left")
     o = o.select(

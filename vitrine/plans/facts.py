@@ -29,24 +29,25 @@ def current_rows(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_current"))
 
 
-def order_context(orders: DataFrame, dim_order: DataFrame, columns: list[str]) -> DataFrame:
-    """Order columns plus ``order_key`` and ``customer_key`` of the order dimension."""
-    return lookup(orders.select("order_id", *columns), dim_order, "order_id",
+def order_context(orders: DataFrame, order_keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Order columns plus ``order_key`` and ``customer_key`` (from ``order_keys``, e.g. the
+    order dimension)."""
+    return lookup(orders.select("order_id", *columns), order_keys, "order_id",
                   ["order_key", "customer_key"])
 
 
-def sale_order_context(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
+def sale_order_context(orders: DataFrame, order_keys: DataFrame) -> DataFrame:
     """The order-level columns of a sales row, one row per order."""
-    return order_context(orders, dim_order,
+    return order_context(orders, order_keys,
                          ["customer_id", "order_approved_at", "order_purchase_timestamp"])
 
 
-def sale_rows(order_lines: DataFrame, ctx: DataFrame, dim_seller: DataFrame,
-              dim_product: DataFrame) -> DataFrame:
+def sale_rows(order_lines: DataFrame, ctx: DataFrame, seller_keys: DataFrame,
+              product_keys: DataFrame) -> DataFrame:
     """Sales rows of ``order_lines`` without the surrogate key (see ``build_fact_sale``)."""
     f = order_lines.join(ctx, "order_id", "left")
-    f = lookup_key(f, current_rows(dim_seller), "seller_id", "seller_key")
-    f = lookup_key(f, dim_product, "product_id", "product_key")
+    f = lookup_key(f, seller_keys, "seller_id", "seller_key")
+    f = lookup_key(f, product_keys, "product_id", "product_key")
     f = f.select(
         to_date_key("order_approved_at").alias("sale_date_key"),
         "customer_key", "seller_key", "product_key", "order_key", "order_id", "order_item_id",
@@ -57,24 +58,26 @@ def sale_rows(order_lines: DataFrame, ctx: DataFrame, dim_seller: DataFrame,
     return f
 
 
-def build_fact_sale(order_lines: DataFrame, orders: DataFrame, dim_seller: DataFrame,
-                    dim_product: DataFrame, dim_order: DataFrame) -> DataFrame:
+def build_fact_sale(order_lines: DataFrame, orders: DataFrame, seller_keys: DataFrame,
+                    product_keys: DataFrame, order_keys: DataFrame) -> DataFrame:
     """One row per order line, whatever the order status.
 
     The date key comes from the order's approval time, the hour from its
-    purchase time.  Customer and order keys come through the order dimension,
-    whose customer key is that of the customer dimension.
+    purchase time.  ``*_keys`` map natural keys to surrogate keys (current
+    seller versions only); customer and order keys come per order, as in the
+    order dimension, whose customer key is that of the customer dimension.
     """
-    rows = sale_rows(order_lines, sale_order_context(orders, dim_order), dim_seller, dim_product)
+    rows = sale_rows(order_lines, sale_order_context(orders, order_keys), seller_keys,
+                     product_keys)
     return add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"])
 
 
-def build_fact_payment(payments: DataFrame, orders: DataFrame, dim_paymenttype: DataFrame,
-                       dim_order: DataFrame) -> DataFrame:
+def build_fact_payment(payments: DataFrame, orders: DataFrame, payment_type_keys: DataFrame,
+                       order_keys: DataFrame) -> DataFrame:
     """One row per payment line, with the order's approval date key."""
-    ctx = order_context(orders, dim_order, ["order_approved_at"])
+    ctx = order_context(orders, order_keys, ["order_approved_at"])
     f = payments.join(ctx, "order_id", "left")
-    f = lookup_key(f, dim_paymenttype, "payment_type", "payment_type_key")
+    f = lookup_key(f, payment_type_keys, "payment_type", "payment_type_key")
     f = f.select(
         to_date_key("order_approved_at").alias("payment_date_key"),
         "payment_type_key", "order_key", "order_id", "payment_sequential",
@@ -127,8 +130,8 @@ def order_line_rollup(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: DataFrame,
-                        buyers: DataFrame, merchants: DataFrame, dim_seller: DataFrame,
-                        dim_order: DataFrame, dim_geolocation: DataFrame) -> DataFrame:
+                        buyers: DataFrame, merchants: DataFrame, seller_keys: DataFrame,
+                        order_keys: DataFrame, geo_keys: DataFrame) -> DataFrame:
     """Delivered orders with lead-time measures, lateness, keys, freight and mean weight.
 
     Zip prefixes come from the raw buyer and seller rows, so a repeated buyer
@@ -136,9 +139,9 @@ def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: Dat
     """
     base = delivered_orders(orders)
     f = base.join(order_line_rollup(order_lines, products), "order_id", "left")
-    f = lookup(f, dim_order, "order_id", ["order_key", "customer_key"])
+    f = lookup(f, order_keys, "order_id", ["order_key", "customer_key"])
 
-    geo = dim_geolocation.select("zip_code_prefix", "geo_key")
+    geo = geo_keys.select("zip_code_prefix", "geo_key")
     customer_side = (buyers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip"))
                      .join(geo.withColumnRenamed("zip_code_prefix", "zip")
                            .withColumnRenamed("geo_key", "geo_customer_key"), "zip", "left")
@@ -147,7 +150,7 @@ def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: Dat
                    .join(geo.withColumnRenamed("zip_code_prefix", "zip")
                          .withColumnRenamed("geo_key", "geo_seller_key"), "zip", "left")
                    .select("seller_id", "geo_seller_key"))
-    seller_side = lookup_key(seller_side, current_rows(dim_seller), "seller_id", "seller_key")
+    seller_side = lookup_key(seller_side, seller_keys, "seller_id", "seller_key")
 
     f = f.join(customer_side, "customer_id", "left").join(seller_side, "seller_id", "left")
     f = f.select(
@@ -162,10 +165,10 @@ def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: Dat
     return add_surrogate_key(f, "delivery_sk", ["order_id"])
 
 
-def build_fact_reviews(reviews: DataFrame, orders: DataFrame, dim_order: DataFrame) -> DataFrame:
+def build_fact_reviews(reviews: DataFrame, orders: DataFrame, order_keys: DataFrame) -> DataFrame:
     """One row per cleansed, scored review; reviews of unknown orders keep NULL keys."""
     r = reviews.where(F.col("review_score").isNotNull())
-    r = r.join(order_context(orders, dim_order, ["customer_id"]), "order_id", "left")
+    r = r.join(order_context(orders, order_keys, ["customer_id"]), "order_id", "left")
     score = F.col("review_score")
     r = r.select(
         to_date_key("review_answer_timestamp").alias("review_date_key"),

@@ -1,7 +1,7 @@
 """Order lines streamed into the sales fact.
 
 Each arriving line becomes one sales row built exactly as in the batch fact,
-against dimensions built once, when the job starts, from the static tables
+against dimension keys built once, when the job starts, from the static tables
 (published to ``<out>/static`` so micro-batches read them from storage).
 Micro-batches are written to their own ``batch_id`` partition by overwrite, so
 a stop and restart at any point neither loses nor repeats a row.  The sales
@@ -24,12 +24,13 @@ BATCH_KEY_SPACE = 1 << 40
 
 
 def publish_static_sides(static: SourceTables, out_dir: str) -> dict[str, DataFrame]:
-    """Builds the seller and product dimensions and the order context once."""
+    """Publishes the seller and product keys and the order context once."""
     star = StarSchema(static)
     return {
-        "dim_seller": publish(star.dim_seller, f"{out_dir}/static/dim_seller"),
-        "dim_product": publish(star.dim_product, f"{out_dir}/static/dim_product"),
-        "order_context": publish(sale_order_context(static.shop_orders, star.dim_order),
+        "seller_keys": publish(star.key_map("dim_seller"), f"{out_dir}/static/seller_keys"),
+        "product_keys": publish(star.key_map("dim_product"), f"{out_dir}/static/product_keys"),
+        "order_context": publish(sale_order_context(static.shop_orders,
+                                                    star.key_map("dim_order")),
                                  f"{out_dir}/static/order_context"),
     }
 
@@ -41,7 +42,8 @@ def run_sales_stream(spark: SparkSession, landing_dir: str, static: SourceTables
     sales_path = f"{out_dir}/sales"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = sale_rows(batch, sides["order_context"], sides["dim_seller"], sides["dim_product"])
+        rows = sale_rows(batch, sides["order_context"], sides["seller_keys"],
+                         sides["product_keys"])
         keyed = add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"]).withColumn(
             "sale_sk", F.col("sale_sk") + F.lit(batch_id * BATCH_KEY_SPACE))
         write_batch(keyed, sales_path, batch_id)
