@@ -177,3 +177,19 @@ def test_order_rollup_weight_and_seller(spark):
     assert row["seller_id"] == "s9"
     assert row["avg_weight_g"] == pytest.approx(200.0)
     assert row["freight_value"] == Decimal("6.00")
+
+
+def test_salted_lookup_keeps_every_row(spark):
+    from vitrine.operators.skew import hot_keys, salted_lookup
+    # One made-up seller holds most of the lines; two others are rare; one line has no seller.
+    lines = spark.createDataFrame(
+        [(f"o{i}", i, "hot" if i % 10 else f"s{i % 3}") for i in range(1, 400)]
+        + [("o0", 0, None)], "order_id string, order_item_id int, seller_id string")
+    keys = spark.createDataFrame([("hot", 1), ("s0", 2), ("s1", 3)],
+                                 "seller_id string, seller_key long")
+    hot = hot_keys(lines, "seller_id", min_share=0.2, fraction=1.0)
+    assert hot == ["hot"]
+    got = salted_lookup(lines, keys, "seller_id", ["order_id", "order_item_id"], hot=hot)
+    plain = lines.join(keys, "seller_id", "left")
+    assert got.count() == lines.count()
+    assert got.exceptAll(plain.select(*got.columns)).count() == 0

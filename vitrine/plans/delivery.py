@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.geography import haversine_km, region_case_sql
 from vitrine.operators.dedup import dedup_by_key
+from vitrine.operators.skew import salted_lookup
 from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
 from vitrine.plans.common import (
     BUYERS_SQL, MERCHANTS_SQL, buyer_accounts, month_sql, order_review_totals, seller_accounts,
 )
-from vitrine.plans.dimensions import build_dim_geolocation
+from vitrine.plans.dimensions import zip_centroids
 from vitrine.plans.facts import DELIVERED_ORDERS_SQL, delivered_orders
 from vitrine.sources.tables import SourceTables
 
@@ -132,7 +133,7 @@ def seller_customer_distance(spark: SparkSession, source_dir: str,
     single = (src.order_lines.groupBy("order_id")
               .agg(F.countDistinct("seller_id").alias("__n"), F.min("seller_id").alias("seller_id"))
               .where(F.col("__n") == 1).drop("__n"))
-    geo = build_dim_geolocation(src.geo_points).select("zip_code_prefix", "avg_lat", "avg_lng")
+    geo = zip_centroids(src.geo_points)
     cgeo = geo.select(F.col("zip_code_prefix").alias("customer_zip"),
                       F.col("avg_lat").alias("c_lat"), F.col("avg_lng").alias("c_lng"))
     sgeo = geo.select(F.col("zip_code_prefix").alias("seller_zip"),
@@ -144,8 +145,8 @@ def seller_customer_distance(spark: SparkSession, source_dir: str,
     rows = (delivered_orders(src.shop_orders)
             .select("order_id", "customer_id", "delivery_days", "is_late")
             .join(single, "order_id", "inner")
-            .join(customers, "customer_id", "inner")
-            .join(sellers, "seller_id", "inner")
+            .join(customers, "customer_id", "inner"))
+    rows = (salted_lookup(rows, sellers, "seller_id", ["order_id"], how="inner")
             .where(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()
                    & F.col("s_lat").isNotNull() & F.col("s_lng").isNotNull())
             .withColumn("distance_km", haversine_km(F.col("s_lat"), F.col("s_lng"),
@@ -172,7 +173,7 @@ def region_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     per_seller = (src.order_lines.groupBy("order_id", "seller_id")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.sum("freight_value").alias("freight")))
-    per_order = (per_seller.join(regions, "seller_id", "left")
+    per_order = (salted_lookup(per_seller, regions, "seller_id", ["order_id"])
                  .withColumn("seller_region", F.coalesce("seller_region", F.lit("Unknown")))
                  .groupBy("order_id", "seller_region")
                  .agg(F.sum("lines").alias("lines"), F.sum("freight").alias("freight")))

@@ -131,6 +131,14 @@ def build_dim_product(products: DataFrame, categories: DataFrame | None = None)
                              ["product_id"])
 
 
+def zip_centroids(geo: DataFrame) -> DataFrame:
+    """Mean latitude and longitude per non-NULL zip prefix, every point counting."""
+    return (geo.where(F.col("geolocation_zip_code_prefix").isNotNull())
+            .groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
+            .agg(F.avg("geolocation_lat").alias("avg_lat"),
+                 F.avg("geolocation_lng").alias("avg_lng")))
+
+
 def build_dim_geolocation(geo: DataFrame) -> DataFrame:
     """Per zip prefix: mean coordinates, most frequent city (lower-cased), greatest state, region."""
     g = (geo.where(F.col("geolocation_zip_code_prefix").isNotNull())

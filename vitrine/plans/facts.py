@@ -20,6 +20,7 @@ from vitrine.functions.durations import delay_days, elapsed_days, elapsed_hours,
 from vitrine.operators.keys import add_surrogate_key
 from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL
 from vitrine.operators.lookups import lookup, lookup_key
+from vitrine.operators.skew import hot_keys, salted_lookup
 
 DELIVERED = "delivered"
 
@@ -43,10 +44,18 @@ def sale_order_context(orders: DataFrame, order_keys: DataFrame) -> DataFrame:
 
 
 def sale_rows(order_lines: DataFrame, ctx: DataFrame, seller_keys: DataFrame,
-              product_keys: DataFrame) -> DataFrame:
-    """Sales rows of ``order_lines`` without the surrogate key (see ``build_fact_sale``)."""
+              product_keys: DataFrame, hot_sellers: list | None = None) -> DataFrame:
+    """Sales rows of ``order_lines`` without the surrogate key (see ``build_fact_sale``).
+
+    Sellers in ``hot_sellers`` (e.g. from ``operators.skew.hot_keys``) are
+    spread over several tasks in the seller lookup.
+    """
     f = order_lines.join(ctx, "order_id", "left")
-    f = lookup_key(f, seller_keys, "seller_id", "seller_key")
+    if hot_sellers:
+        f = salted_lookup(f, seller_keys.select("seller_id", "seller_key"), "seller_id",
+                          ["order_id", "order_item_id"], hot=hot_sellers)
+    else:
+        f = lookup_key(f, seller_keys, "seller_id", "seller_key")
     f = lookup_key(f, product_keys, "product_id", "product_key")
     f = f.select(
         to_date_key("order_approved_at").alias("sale_date_key"),
@@ -66,9 +75,10 @@ def build_fact_sale(order_lines: DataFrame, orders: DataFrame, seller_keys: Data
     purchase time.  ``*_keys`` map natural keys to surrogate keys (current
     seller versions only); customer and order keys come per order, as in the
     order dimension, whose customer key is that of the customer dimension.
+    Sellers holding a large share of the lines are split over several tasks.
     """
     rows = sale_rows(order_lines, sale_order_context(orders, order_keys), seller_keys,
-                     product_keys)
+                     product_keys, hot_keys(order_lines, "seller_id"))
     return add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"])
 
 
@@ -152,7 +162,8 @@ def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: Dat
                    .select("seller_id", "geo_seller_key"))
     seller_side = lookup_key(seller_side, seller_keys, "seller_id", "seller_key")
 
-    f = f.join(customer_side, "customer_id", "left").join(seller_side, "seller_id", "left")
+    f = f.join(customer_side, "customer_id", "left")
+    f = salted_lookup(f, seller_side, "seller_id", ["order_id"], hot_keys(f, "seller_id"))
     f = f.select(
         to_date_key("order_delivered_customer_date").alias("delivered_date_key"),
         to_date_key("order_approved_at").alias("approved_date_key"),
