@@ -22,9 +22,17 @@ _BUCKET = "__key_bucket"
 _OFFSET = "__key_offset"
 
 
+BUCKETS_CONF = "vitrine.keys.buckets"
+
+
 def default_key_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, at least one."""
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    """The session's ``vitrine.keys.buckets``, else one bucket per shuffle partition.
+
+    Each bucket is numbered by one task, so on very large tables set the
+    setting to keep a bucket to a few million rows.
+    """
+    conf = df.sparkSession.conf
+    n = conf.get(BUCKETS_CONF, None) or conf.get("spark.sql.shuffle.partitions", "200")
     try:
         return max(1, int(n))
     except ValueError:
