@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
+from vitrine.functions.durations import elapsed_hours
 from vitrine.functions.geography import haversine_km, region_case_sql
 from vitrine.operators.dedup import dedup_by_key
 from vitrine.operators.skew import salted_lookup
@@ -186,6 +187,23 @@ def region_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.avg("transit_days").alias("avg_transit_days")))
 
 
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase month reaching approval, carrier hand-over and customer delivery,
+    with the mean hours between consecutive steps (over orders having both times)."""
+    src = SourceTables(spark, source_dir)
+    purchase, approved = F.col("order_purchase_timestamp"), F.col("order_approved_at")
+    carrier = F.col("order_delivered_carrier_date")
+    delivered = F.col("order_delivered_customer_date")
+    return (src.shop_orders
+            .groupBy(to_month_key(purchase).alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(approved).alias("approved"),
+                 F.count(carrier).alias("handed_to_carrier"),
+                 F.count(delivered).alias("delivered"),
+                 F.avg(elapsed_hours(purchase, approved)).alias("avg_hours_to_approval"),
+                 F.avg(elapsed_hours(approved, carrier)).alias("avg_hours_to_carrier"),
+                 F.avg(elapsed_hours(carrier, delivered)).alias("avg_hours_to_customer")))
+
 # Reference SQL (DuckDB) of the reports above.
 DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
 WITH d AS ({DELIVERED_ORDERS_SQL})
@@ -291,3 +309,17 @@ SELECT g.seller_region, g.customer_region, g.lines::BIGINT AS lines, g.orders::B
 FROM per_group g JOIN transit t
   ON t.seller_region = g.seller_region AND t.customer_region = g.customer_region
 """
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+SELECT {month_sql('order_purchase_timestamp')} AS month, count(*)::BIGINT AS orders,
+       count(order_approved_at)::BIGINT AS approved,
+       count(order_delivered_carrier_date)::BIGINT AS handed_to_carrier,
+       count(order_delivered_customer_date)::BIGINT AS delivered,
+       avg((epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600000000.0)
+           AS avg_hours_to_approval,
+       avg((epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 3600000000.0)
+           AS avg_hours_to_carrier,
+       avg((epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date))
+           / 3600000000.0) AS avg_hours_to_customer
+FROM shop_orders GROUP BY 1
+"""
