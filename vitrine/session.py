@@ -49,7 +49,7 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     try:
         return spark.sparkContext.getCheckpointDir()
-    except Exception:  # pragma: no cover - sessions without a SparkContext
+    except Exception:
         return None
 
 
