@@ -2,11 +2,10 @@
 
 Facts are always the left side and keep every row.  A lookup side is
 projected to the join key and the wanted columns before the join, so only
-those columns travel.  No broadcast is forced for lookups that grow with the
-data (customers, products, orders): adaptive execution turns a join into a
-broadcast only after measuring the shuffled lookup side, and splits skewed
-partitions of the fact side otherwise.  ``broadcast_lookup`` is for lookup
-tables whose size is checked first.
+those columns travel.  No broadcast is forced: Spark broadcasts a side whose
+file size is under ``spark.sql.autoBroadcastJoinThreshold`` (the category
+lookup), adaptive execution does the same after measuring a shuffled side,
+and splits skewed partitions of the fact side otherwise.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that may be broadcast explicitly.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def lookup(df: DataFrame, parent: DataFrame, on: str | list[str], columns: list[str],
            how: str = "left") -> DataFrame:
@@ -43,12 +39,3 @@ def attach_aggregate(parent: DataFrame, child: DataFrame, on: str | list[str],
     keys = [on] if isinstance(on, str) else list(on)
     return parent.join(child.groupBy(*keys).agg(*aggs), keys, "left")
 
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within the limit, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df

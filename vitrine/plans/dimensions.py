@@ -25,7 +25,7 @@ from vitrine.functions.codes import (
 from vitrine.functions.geography import region_case_sql, state_to_region
 from vitrine.operators.dedup import dedup_by_key
 from vitrine.operators.keys import add_surrogate_key
-from vitrine.operators.lookups import broadcast_lookup, lookup_key
+from vitrine.operators.lookups import attach_aggregate, lookup_key
 
 # First day of the single open version of every seller.
 SELLER_VERSION_START = dt.date(2016, 1, 1)
@@ -111,7 +111,7 @@ def product_attributes(products: DataFrame, categories: DataFrame | None = None)
         names = dedup_by_key(categories.select(
             F.col("product_category_name").alias("category_name_pt"),
             F.col("product_category_name_english").alias("__english")), ["category_name_pt"])
-        p = p.join(broadcast_lookup(names), "category_name_pt", "left")
+        p = p.join(names, "category_name_pt", "left")
         english = F.coalesce(F.col("__english"), F.col("category_name_pt"))
     else:
         english = F.col("category_name_pt")
@@ -172,10 +172,6 @@ def build_dim_orderstatus(orders: DataFrame,
     return add_surrogate_key(t, "status_key", ["order_status"])
 
 
-def order_item_counts(order_lines: DataFrame) -> DataFrame:
-    return order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
-
-
 def build_dim_order(orders: DataFrame, customer_keys: DataFrame, status_keys: DataFrame,
                     order_lines: DataFrame) -> DataFrame:
     """Every order row with customer and status keys, three date keys and its line count.
@@ -189,7 +185,7 @@ def build_dim_order(orders: DataFrame, customer_keys: DataFrame, status_keys: Da
     o = lookup_key(o, customer_keys, "customer_id", "customer_key")
     o = lookup_key(o, status_keys.withColumnRenamed("status_key", "order_status_key"),
                    "order_status", "order_status_key")
-    o = o.join(order_item_counts(order_lines), "order_id", "left")
+    o = attach_aggregate(o, order_lines, "order_id", [F.count(F.lit(1)).alias("item_count")])
     o = o.select(
         "order_id", "customer_key", "order_status_key",
         to_date_key("order_purchase_timestamp").alias("purchase_date_key"),
