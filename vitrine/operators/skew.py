@@ -45,7 +45,9 @@ def salted_lookup(df: DataFrame, lookup: DataFrame, key: str, salt_columns: list
     """``df`` left-joined with ``lookup`` on ``key``, hot keys split over ``buckets``.
 
     The result equals the plain left join (a lookup row repeated for a key
-    still matches each row once); only the work is spread differently.
+    still matches each row once); only the work is spread differently.  Pass
+    ``hot`` from a cheap source of the same keys (a one-column scan); without
+    it the hot keys are sampled from ``df`` itself.
     """
     hot = hot_keys(df, key) if hot is None else hot
     if not hot:

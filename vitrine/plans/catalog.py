@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.geography import region_case_sql
 from vitrine.operators.dedup import dedup_by_key
-from vitrine.operators.skew import salted_lookup
+from vitrine.operators.skew import hot_keys, salted_lookup
 from vitrine.plans.common import (
     MERCHANTS_SQL, PRODUCT_CATEGORY_SQL, money_total, month_sql, zero_money,
 )
@@ -83,8 +83,10 @@ def seller_onboarding_cohorts(spark: SparkSession, source_dir: str) -> DataFrame
     months = src.shop_orders.select("order_id",
                                     to_month_key("order_purchase_timestamp").alias("month"))
     lines = src.order_lines.select("order_id", "order_item_id", "seller_id", "price")
+    hot = hot_keys(lines, "seller_id")
     first_month_sales = (salted_lookup(lines.join(months, "order_id", "inner"), sellers,
-                                       "seller_id", ["order_id", "order_item_id"], how="inner")
+                                       "seller_id", ["order_id", "order_item_id"], hot,
+                                       how="inner")
                          .where(F.col("month") == F.col("first_month"))
                          .groupBy("first_month", "region")
                          .agg(F.countDistinct("seller_id", "order_id").alias("first_month_orders"),

@@ -14,7 +14,7 @@ from vitrine.functions.calendar import to_month_key
 from vitrine.functions.durations import elapsed_hours
 from vitrine.functions.geography import haversine_km, region_case_sql
 from vitrine.operators.dedup import dedup_by_key
-from vitrine.operators.skew import salted_lookup
+from vitrine.operators.skew import hot_keys, salted_lookup
 from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
 from vitrine.plans.common import (
     BUYERS_SQL, MERCHANTS_SQL, buyer_accounts, month_sql, order_review_totals, seller_accounts,
@@ -147,7 +147,8 @@ def seller_customer_distance(spark: SparkSession, source_dir: str,
             .select("order_id", "customer_id", "delivery_days", "is_late")
             .join(single, "order_id", "inner")
             .join(customers, "customer_id", "inner"))
-    rows = (salted_lookup(rows, sellers, "seller_id", ["order_id"], how="inner")
+    hot = hot_keys(src.order_lines, "seller_id")
+    rows = (salted_lookup(rows, sellers, "seller_id", ["order_id"], hot, how="inner")
             .where(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()
                    & F.col("s_lat").isNotNull() & F.col("s_lng").isNotNull())
             .withColumn("distance_km", haversine_km(F.col("s_lat"), F.col("s_lng"),
@@ -174,7 +175,8 @@ def region_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     per_seller = (src.order_lines.groupBy("order_id", "seller_id")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.sum("freight_value").alias("freight")))
-    per_order = (salted_lookup(per_seller, regions, "seller_id", ["order_id"])
+    hot = hot_keys(src.order_lines, "seller_id")
+    per_order = (salted_lookup(per_seller, regions, "seller_id", ["order_id"], hot)
                  .withColumn("seller_region", F.coalesce("seller_region", F.lit("Unknown")))
                  .groupBy("order_id", "seller_region")
                  .agg(F.sum("lines").alias("lines"), F.sum("freight").alias("freight")))

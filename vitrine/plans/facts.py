@@ -68,7 +68,8 @@ def sale_rows(order_lines: DataFrame, ctx: DataFrame, seller_keys: DataFrame,
 
 
 def build_fact_sale(order_lines: DataFrame, orders: DataFrame, seller_keys: DataFrame,
-                    product_keys: DataFrame, order_keys: DataFrame) -> DataFrame:
+                    product_keys: DataFrame, order_keys: DataFrame,
+                    hot_sellers: list | None = None) -> DataFrame:
     """One row per order line, whatever the order status.
 
     The date key comes from the order's approval time, the hour from its
@@ -78,7 +79,8 @@ def build_fact_sale(order_lines: DataFrame, orders: DataFrame, seller_keys: Data
     Sellers holding a large share of the lines are split over several tasks.
     """
     rows = sale_rows(order_lines, sale_order_context(orders, order_keys), seller_keys,
-                     product_keys, hot_keys(order_lines, "seller_id"))
+                     product_keys,
+                     hot_keys(order_lines, "seller_id") if hot_sellers is None else hot_sellers)
     return add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"])
 
 
@@ -141,7 +143,8 @@ def order_line_rollup(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: DataFrame,
                         buyers: DataFrame, merchants: DataFrame, seller_keys: DataFrame,
-                        order_keys: DataFrame, geo_keys: DataFrame) -> DataFrame:
+                        order_keys: DataFrame, geo_keys: DataFrame,
+                        hot_sellers: list | None = None) -> DataFrame:
     """Delivered orders with lead-time measures, lateness, keys, freight and mean weight.
 
     Zip prefixes come from the raw buyer and seller rows, so a repeated buyer
@@ -163,7 +166,8 @@ def build_fact_delivery(orders: DataFrame, order_lines: DataFrame, products: Dat
     seller_side = lookup_key(seller_side, seller_keys, "seller_id", "seller_key")
 
     f = f.join(customer_side, "customer_id", "left")
-    f = salted_lookup(f, seller_side, "seller_id", ["order_id"], hot_keys(f, "seller_id"))
+    hot = hot_keys(order_lines, "seller_id") if hot_sellers is None else hot_sellers
+    f = salted_lookup(f, seller_side, "seller_id", ["order_id"], hot)
     f = f.select(
         to_date_key("order_delivered_customer_date").alias("delivered_date_key"),
         to_date_key("order_approved_at").alias("approved_date_key"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.keys import add_surrogate_key
 from vitrine.operators.lookups import lookup
+from vitrine.operators.skew import hot_keys
 from vitrine.plans import dimensions as dims
 from vitrine.plans import facts
 from vitrine.plans.cleansing import clean_geolocation, clean_reviews_latest
@@ -105,6 +106,11 @@ class StarSchema:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def hot_sellers(self) -> list:
+        """Sellers holding a large share of the order lines (split in seller lookups)."""
+        return hot_keys(self.sources.order_lines, "seller_id")
+
     @cached_property
     def reviews(self) -> DataFrame:
         return clean_reviews_latest(self.sources.review_lines)
@@ -157,7 +163,8 @@ class StarSchema:
     def fact_sale(self) -> DataFrame:
         s = self.sources
         return facts.build_fact_sale(s.order_lines, s.shop_orders, self.key_map("dim_seller"),
-                                     self.key_map("dim_product"), self.key_map("dim_order"))
+                                     self.key_map("dim_product"), self.key_map("dim_order"),
+                                     self.hot_sellers)
 
     @cached_property
     def fact_payment(self) -> DataFrame:
@@ -171,7 +178,7 @@ class StarSchema:
         return facts.build_fact_delivery(s.shop_orders, s.order_lines, s.catalog_products,
                                          s.buyers, s.merchants, self.key_map("dim_seller"),
                                          self.key_map("dim_order"),
-                                         self.key_map("dim_geolocation"))
+                                         self.key_map("dim_geolocation"), self.hot_sellers)
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
