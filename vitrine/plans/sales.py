@@ -171,6 +171,9 @@ def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The pair set is the output itself: each order contributes the pairs of its
     own distinct products, so the work is bounded by the products per order.
+    Products are made distinct per order before the self-join on ``order_id``;
+    an order with very many products is one skewed join partition, which
+    adaptive execution splits so its pairs are generated by several tasks.
     """
     src = SourceTables(spark, source_dir)
     items = (src.order_lines.where(F.col("product_id").isNotNull())
