@@ -27,6 +27,7 @@ REPORTS = [
     catalog.seller_onboarding_cohorts, quality.primary_key_audit, quality.foreign_key_audit,
 ]
 
+PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")
 
@@ -39,6 +40,7 @@ def _plan(df) -> str:
 def test_plan_has_no_python_and_prunes_columns(spark, report):
     plan = _plan(report(spark, f"{data_root()}/sf0.01"))
     assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in PAIRWISE_NODES)
     # Every line scan reads only some of the seven columns of order_lines.
     for line in plan.splitlines():
         if "order_lines.parquet" in line and "ReadSchema" in line:
@@ -49,3 +51,14 @@ def test_plan_has_no_python_and_prunes_columns(spark, report):
 def test_status_filter_reaches_the_scan(spark):
     plan = _plan(delivery.estimate_accuracy_by_month(spark, f"{data_root()}/sf0.01"))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
+
+
+@pytest.mark.parametrize("table", ["dim_customer", "dim_seller", "dim_product", "dim_geolocation",
+                                   "dim_order", "fact_sale", "fact_payment", "fact_delivery",
+                                   "fact_reviews"])
+def test_warehouse_plans_have_only_equi_joins(spark, table):
+    from vitrine.plans.star import StarSchema
+    from vitrine.sources.tables import SourceTables
+    star = StarSchema(SourceTables(spark, f"{data_root()}/sf0.01"))
+    plan = _plan(star.table(table))
+    assert not any(node in plan for node in PAIRWISE_NODES + PYTHON_NODES)
