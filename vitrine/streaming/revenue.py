@@ -3,11 +3,12 @@
 Lines are matched to orders by a stream-stream join whose state keeps both
 sides, so a line counts as soon as its order has arrived, whatever the delay.
 A second branch joins only the first line of each order (streaming dedup), so
-each order is counted once for its purchase day.  Each micro-batch writes its
-per-day contributions to its own ``batch_id`` partition, then the daily table
-is rewritten from all contributions: a few rows per day and batch, never the
-lines themselves.  A replayed batch replaces its own contributions, so a
-restart neither loses nor double-counts a line.
+each order is counted once for its purchase day.  Micro-batch N adds its
+per-day contributions to version N-1 of the daily totals and writes version
+N (``daily_versions/batch_id=N``), then the current table (``daily``) from it:
+the work per batch is bounded by the number of days, not by the lines or the
+batches so far.  A replayed batch rebuilds the same version N from version
+N-1, so a restart neither loses nor double-counts a line.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.plans.common import MONEY_TOTAL
-from vitrine.streaming.common import read_batches, read_landing, run_available, write_batch
+from vitrine.streaming.common import BATCH_COLUMN, read_landing, run_available, write_batch
 
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("purchase_date", T.DateType()),
@@ -56,15 +57,19 @@ def run_daily_revenue_stream(spark: SparkSession, orders_landing: str, lines_lan
                              out_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> None:
     """Matches everything landed so far and refreshes the daily table, then stops."""
-    contrib_path, daily_path = f"{out_dir}/contributions", f"{out_dir}/daily"
+    versions, daily_path = f"{out_dir}/daily_versions", f"{out_dir}/daily"
     orders = read_landing(spark, orders_landing, "shop_orders", max_files_per_trigger)
     lines = read_landing(spark, lines_landing, "order_lines", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sum_contributions(batch), contrib_path, batch_id)
-        all_batches = read_batches(spark, contrib_path, CONTRIBUTION_SCHEMA)
-        sum_contributions(all_batches).where(F.col("lines") > 0) \
-            .write.mode("overwrite").parquet(daily_path)
+        totals = sum_contributions(batch)
+        if batch_id > 0:
+            previous = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(
+                f"{versions}/{BATCH_COLUMN}={batch_id - 1}")
+            totals = sum_contributions(previous.unionByName(totals))
+        write_batch(totals.where(F.col("lines") > 0), versions, batch_id)
+        (spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{versions}/{BATCH_COLUMN}={batch_id}")
+         .write.mode("overwrite").parquet(daily_path))
 
     run_available(matched_contributions(lines, orders), checkpoint_dir, foreach_batch=apply,
                   name="daily_revenue")
