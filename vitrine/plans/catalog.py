@@ -13,7 +13,7 @@ from vitrine.operators.skew import hot_keys, salted_lookup
 from vitrine.plans.common import (
     MERCHANTS_SQL, PRODUCT_CATEGORY_SQL, money_total, month_sql, zero_money,
 )
-from vitrine.plans.dimensions import build_dim_seller, product_attributes
+from vitrine.plans.dimensions import product_attributes, seller_attributes
 from vitrine.sources.tables import SourceTables
 
 QUANTILE_ACCURACY = 10_000
@@ -77,7 +77,7 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_onboarding_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers by first-sale month and region, with orders and revenue of that first month."""
     src = SourceTables(spark, source_dir)
-    sellers = (build_dim_seller(src.merchants, src.order_lines, src.shop_orders)
+    sellers = (seller_attributes(src.merchants, src.order_lines, src.shop_orders)
                .select("seller_id", "region",
                        to_month_key("first_order_date").alias("first_month")))
     months = src.shop_orders.select("order_id",

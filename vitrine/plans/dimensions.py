@@ -69,10 +69,10 @@ def seller_first_order_dates(order_lines: DataFrame, shop_orders: DataFrame) ->
             .agg(F.min("order_purchase_timestamp").cast("date").alias("first_order_date")))
 
 
-def build_dim_seller(merchants: DataFrame, order_lines: DataFrame,
-                     shop_orders: DataFrame,
-                     version_start: dt.date = SELLER_VERSION_START) -> DataFrame:
-    """One row per seller with region, first order date and one open version."""
+def seller_attributes(merchants: DataFrame, order_lines: DataFrame,
+                      shop_orders: DataFrame,
+                      version_start: dt.date = SELLER_VERSION_START) -> DataFrame:
+    """One row per seller with region, first order date and one open version (no key)."""
     d = dedup_by_key(merchants, ["seller_id"]).select(
         "seller_id",
         F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
@@ -87,6 +87,14 @@ def build_dim_seller(merchants: DataFrame, order_lines: DataFrame,
         F.lit(None).cast("date").alias("end_date"),
         F.lit(True).alias("is_current"),
     )
+    return d
+
+
+def build_dim_seller(merchants: DataFrame, order_lines: DataFrame,
+                     shop_orders: DataFrame,
+                     version_start: dt.date = SELLER_VERSION_START) -> DataFrame:
+    """The seller dimension: ``seller_attributes`` with a surrogate key."""
+    d = seller_attributes(merchants, order_lines, shop_orders, version_start)
     return add_surrogate_key(d, "seller_key", ["seller_id"])
 
 
