@@ -14,17 +14,22 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column,
-                   most: int, most_chars: int) -> tuple[list[str], list[str]]:
-    """Texts labelled 0 and 1: of each at most ``most``, none over ``most_chars`` characters.
+def some_labels(labels: DataFrame, label: str, usable: Column, most: int) -> DataFrame:
+    """(doc_id, label) of at most ``most`` documents labelled 0 and as many labelled 1.
 
     Which ones is decided by a hash of the document id, so equal tables give equal examples.
     """
-    texts = documents.select("doc_id", "text").where(F.length("text") <= most_chars)
     labels = labels.select("doc_id", F.col(label).alias("label")).where(usable)
-    chosen = [labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-              for value in (0, 1)]
-    rows = (texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    zero, one = (labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+                 for value in (0, 1))
+    return zero.union(one)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column,
+                   most: int, most_chars: int) -> tuple[list[str], list[str]]:
+    """Texts labelled 0 and 1: of each at most ``most``, none over ``most_chars`` characters."""
+    texts = documents.select("doc_id", "text").where(F.length("text") <= most_chars)
+    rows = (texts.join(F.broadcast(some_labels(labels, label, usable, most)), "doc_id")
             .select("label", "text", F.xxhash64("doc_id").alias("order"), "doc_id").collect())
     rows.sort(key=lambda row: (row.order, row.doc_id, row.text))
     return tuple([row.text for row in rows if row.label == value] for value in (0, 1))
