@@ -7,8 +7,8 @@ passage stays whole and later ones go.
 Matching is by suffix automata.  Each window is represented by its anchor, the
 run of five words with the least hash in it, which depends on the window's
 words only: equal windows have equal anchors at equal places.  Only anchors
-that several documents share are followed up.  The text around each such anchor
-goes to the shard of its anchor, where a suffix automaton of the surroundings
+that several documents share are followed up.  The words around each such anchor,
+equal ones once, go to the shard of the anchor, where a suffix automaton of the surroundings
 seen so far, in order of document id, gives the matching statistics of the next
 one: wherever the longest match reaches 13 words, a window is a repeat.  Every
 shard's automaton is as large as the different surroundings of one anchor, so
@@ -20,47 +20,61 @@ Null and empty texts have no words and stay as they are.  Extra columns are igno
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_arrays import Texts, blocks, local_index, span_hashes, words_of
+from vitrine.llm.text_arrays import Spans, Texts, blocks, local_index, span_hashes, words_of
 
 WINDOW = 13
 ANCHOR = 5
 REACH = WINDOW - ANCHOR     # words of a window on either side of its anchor, at most
 
 
-def _anchors_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word, hash) of the anchor of every window."""
-    words = words_of(texts)
+@dataclass
+class Anchors:
+    """The anchors of some texts: each one's text, place and hash, and the words of its windows."""
+
+    text: np.ndarray
+    place: np.ndarray
+    hash: np.ndarray
+    start: np.ndarray        # of its first window; all three counted in words from the text's start
+    end: np.ndarray          # of its last window
+    around: np.ndarray       # a hash of the words between
+
+    def take(self, chosen: np.ndarray) -> Anchors:
+        return Anchors(*(getattr(self, f.name)[chosen] for f in fields(self)))
+
+
+def anchors_of(texts: Texts, words: Spans) -> Anchors:
     hashes = span_hashes(texts.data, words.starts, words.ends)
-    text, place = local_index(np.maximum(words.counts - WINDOW + 1, 0))
-    windows = words.bounds[text] + place
+    text, start = local_index(np.maximum(words.counts - WINDOW + 1, 0))
+    windows = words.bounds[text] + start
     if not len(windows):
-        return text, place, hashes[:0]
+        return Anchors(text, start, hashes[:0], start, start, hashes[:0])
     at = np.arange(len(hashes) - ANCHOR + 1)
     grams = span_hashes(hashes, at, at + ANCHOR)
     # the place, in the low bits, makes the first of equal runs the least
     order = (grams & ~np.uint64((1 << 28) - 1)) | at.astype(np.uint64)
     least = np.pad(order, (0, REACH), constant_values=np.iinfo(np.uint64).max)
-    for step in (1, 2, 4):
+    for step in (1, 2, 4, 1):
         least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[:-1], least[1:])
     chosen = (least[windows] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    first = np.ones(len(chosen), bool)
-    first[1:] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
-    return text[first], chosen[first] - words.bounds[text[first]], grams[chosen[first]]
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    last = np.append(first[1:], len(chosen)) - 1
+    begin, end = windows[first], windows[last] + WINDOW
+    text, base = text[first], words.bounds[text[first]]
+    return Anchors(text, chosen[first] - base, grams[chosen[first]], begin - base, end - base, span_hashes(hashes, begin, end))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in blocks(batches):
-        text, place, hashes = _anchors_of(texts)
-        yield pa.record_batch({"anchor": hashes.view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(text)),
-                               "place": place.astype(np.int32)})
+        found = anchors_of(texts, words_of(texts))
+        yield pa.record_batch({"anchor": found.hash.view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(found.text)),
+                               "place": found.place.astype(np.int32)})
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,19 +98,28 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held or []
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared anchors of each document, whose places are listed, with a hash of the words around."""
+    for rows, texts in blocks(batches):
+        found, places = anchors_of(texts, words_of(texts)), rows.column("places")
+        text = np.repeat(np.arange(len(rows)), places.value_lengths().fill_null(0).to_numpy())
+        shared = text << 32 | places.flatten().to_numpy().astype(np.int64)
+        found = found.take(np.isin(found.text << 32 | found.place, shared))
+        yield pa.record_batch({"anchor": found.hash.view(np.int64), "around": found.around.view(np.int64),
+                               "doc_id": rows.column("doc_id").take(pa.array(found.text)),
+                               "start": found.start.astype(np.int32), "end": found.end.astype(np.int32)})
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text within reach of each shared anchor, with where it starts in its document."""
+    """The words around the listed anchors."""
     for rows, texts in blocks(batches):
-        words, data = words_of(texts), texts.data.tobytes()
-        found = rows.column("found")
-        text = np.repeat(np.arange(len(rows)), found.value_lengths().fill_null(0).to_numpy())
-        place, anchor = (found.flatten().field(c).to_numpy() for c in ("place", "anchor"))
-        first = np.maximum(place - REACH, 0)
-        last = np.minimum(place + ANCHOR + REACH, words.counts[text]) - 1
-        starts, ends = words.starts[words.bounds[text] + first], words.ends[words.bounds[text] + last]
-        around = [b" ".join(data[a:b].split()) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        yield pa.record_batch({"anchor": anchor, "doc_id": rows.column("doc_id").take(pa.array(text)),
-                               "start": first.astype(np.int32), "around": pa.array(around, pa.binary())})
+        words, data, listed = words_of(texts), texts.data.tobytes(), rows.column("listed")
+        text = np.repeat(np.arange(len(rows)), listed.value_lengths().fill_null(0).to_numpy())
+        anchor, around, start, end = listed.flatten().flatten()
+        first, last = words.bounds[text] + start.to_numpy(), words.bounds[text] + end.to_numpy() - 1
+        found = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)]
+        yield pa.record_batch({"anchor": anchor, "around": around, "first": rows.column("doc_id").take(pa.array(text)),
+                               "words": pa.array(found, pa.binary())})
 
 
 class SuffixAutomaton:
@@ -158,24 +181,18 @@ class SuffixAutomaton:
 
 def _first_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For surroundings sorted by anchor and first document: the first document of each of their windows."""
-    rows = (row for batch in batches for row in
-            zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "first", "around")), strict=True))
-    keys, firsts = [], []
-    for _, group in groupby(rows, lambda row: row[0]):
-        automaton = None
-        for _, key, doc, around in group:
-            sequence = around.split(b" ")
-            if automaton is None:
-                automaton, seen = SuffixAutomaton(), [-1] * (len(sequence) - WINDOW + 1)
-            else:
-                seen = automaton.matches(sequence, WINDOW)
+    names = ["anchor", "around", "first", "words"]
+    for_anchor, automaton = None, SuffixAutomaton()
+    for batch in batches:
+        firsts = []
+        for anchor, _, doc, words in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+            sequence = words.split()
+            if anchor != for_anchor:
+                for_anchor, automaton = anchor, SuffixAutomaton()
+            firsts.append([doc if seen < 0 else seen for seen in automaton.matches(sequence, WINDOW)])
             automaton.add(sequence, doc)
-            keys.append(key)
-            firsts.append([doc if x < 0 else x for x in seen])
-            if len(keys) == 10_000:
-                yield pa.record_batch({"key": pa.array(keys, pa.binary()), "firsts": pa.array(firsts, pa.list_(pa.int64()))})
-                keys, firsts = [], []
-    yield pa.record_batch({"key": pa.array(keys, pa.binary()), "firsts": pa.array(firsts, pa.list_(pa.int64()))})
+        yield pa.record_batch({"anchor": batch.column("anchor"), "around": batch.column("around"),
+                               "firsts": pa.array(firsts, pa.list_(pa.int64()))})
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,16 +225,19 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     shared = (documents.mapInArrow(_anchors, "anchor long, doc_id long, place int")
               .repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id")
               .mapInArrow(_shared, "anchor long, doc_id long, place int"))
-    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
-    around = (documents.join(found, "doc_id", "left")
-              .mapInArrow(_surroundings, "anchor long, doc_id long, start int, around binary")
-              .withColumn("key", F.unhex(F.md5("around"))))
-    firsts = (around.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.first("around").alias("around"))
+    places = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    occurrences = documents.join(places, "doc_id", "left").mapInArrow(
+        _occurrences, "anchor long, around long, doc_id long, start int, end int")
+    # of equal surroundings, the first document's speak for all
+    listed = (occurrences.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
+              .groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "around", "at.start", "at.end")).alias("listed")))
+    firsts = (documents.join(listed, "doc_id", "left")
+              .mapInArrow(_surroundings, "anchor long, around long, first long, words binary")
               .repartition("anchor").sortWithinPartitions("anchor", "first")
-              .mapInArrow(_first_documents, "key binary, firsts array<long>"))
+              .mapInArrow(_first_documents, "anchor long, around long, firsts array<long>"))
     windows = F.aggregate(F.transform("firsts", lambda first, i: F.when(
         first < F.col("doc_id"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)), F.lit(0), lambda a, b: a + b)
-    repeats = (around.select("key", "doc_id", "start").join(firsts, "key")
+    repeats = (occurrences.select("anchor", "around", "doc_id", "start").join(firsts, ["anchor", "around"])
                .select("doc_id", "start", windows.alias("windows")).where("windows <> 0")
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
     return documents.join(repeats, "doc_id", "left").mapInArrow(
