@@ -5,7 +5,7 @@ starts in a document with a smaller id is removed, so the first copy of a
 passage stays whole and later ones go.
 
 Matching is by suffix automata.  Each window is represented by its anchor, the
-run of five words with the least hash in it, which depends on the window's
+run of four words with the least hash in it, which depends on the window's
 words only: equal windows have equal anchors at equal places.  Only anchors
 that several documents share are followed up.  The words around each such anchor,
 equal ones once, go to the shard of the anchor, where a suffix automaton of the surroundings
@@ -30,22 +30,25 @@ from pyspark.sql import functions as F
 from vitrine.llm.text_arrays import Spans, Texts, blocks, local_index, span_hashes, words_of
 
 WINDOW = 13
-ANCHOR = 5
+ANCHOR = 4
 REACH = WINDOW - ANCHOR     # words of a window on either side of its anchor, at most
 
 
 @dataclass
 class Anchors:
-    """The anchors of some texts: each one's text, place and hash, and the words of its windows."""
+    """The anchors of some texts: each one's text and hash, and the words of the windows it stands for."""
 
     text: np.ndarray
-    place: np.ndarray
     hash: np.ndarray
-    start: np.ndarray        # of its first window; all three counted in words from the text's start
-    end: np.ndarray          # of its last window
+    start: np.ndarray        # of the first window, in words from the text's start
+    first: np.ndarray        # the same, and the end of the last window, in words of all texts
+    last: np.ndarray
     around: np.ndarray       # a hash of the words between
 
-    def take(self, chosen: np.ndarray) -> Anchors:
+    def listed(self, starts: pa.ListArray) -> Anchors:
+        """Those whose starts are listed for their text."""
+        text = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0).to_numpy())
+        chosen = np.isin(self.text << 32 | self.start, text << 32 | starts.flatten().to_numpy().astype(np.int64))
         return Anchors(*(getattr(self, f.name)[chosen] for f in fields(self)))
 
 
@@ -54,27 +57,26 @@ def anchors_of(texts: Texts, words: Spans) -> Anchors:
     text, start = local_index(np.maximum(words.counts - WINDOW + 1, 0))
     windows = words.bounds[text] + start
     if not len(windows):
-        return Anchors(text, start, hashes[:0], start, start, hashes[:0])
+        return Anchors(text, hashes[:0], start, start, start, hashes[:0])
     at = np.arange(len(hashes) - ANCHOR + 1)
     grams = span_hashes(hashes, at, at + ANCHOR)
     # the place, in the low bits, makes the first of equal runs the least
     order = (grams & ~np.uint64((1 << 28) - 1)) | at.astype(np.uint64)
     least = np.pad(order, (0, REACH), constant_values=np.iinfo(np.uint64).max)
-    for step in (1, 2, 4, 1):
+    for step in (1, 2, 4, 2):
         least = np.minimum(least[:-step], least[step:])
     chosen = (least[windows] & np.uint64((1 << 28) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(first[1:], len(chosen)) - 1
     begin, end = windows[first], windows[last] + WINDOW
-    text, base = text[first], words.bounds[text[first]]
-    return Anchors(text, chosen[first] - base, grams[chosen[first]], begin - base, end - base, span_hashes(hashes, begin, end))
+    return Anchors(text[first], grams[chosen[first]], start[first], begin, end, span_hashes(hashes, begin, end))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in blocks(batches):
         found = anchors_of(texts, words_of(texts))
         yield pa.record_batch({"anchor": found.hash.view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(found.text)),
-                               "place": found.place.astype(np.int32)})
+                               "start": found.start.astype(np.int32)})
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,27 +101,22 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared anchors of each document, whose places are listed, with a hash of the words around."""
+    """The listed anchors of each document, with a hash of the words around."""
     for rows, texts in blocks(batches):
-        found, places = anchors_of(texts, words_of(texts)), rows.column("places")
-        text = np.repeat(np.arange(len(rows)), places.value_lengths().fill_null(0).to_numpy())
-        shared = text << 32 | places.flatten().to_numpy().astype(np.int64)
-        found = found.take(np.isin(found.text << 32 | found.place, shared))
+        found = anchors_of(texts, words_of(texts)).listed(rows.column("starts"))
         yield pa.record_batch({"anchor": found.hash.view(np.int64), "around": found.around.view(np.int64),
                                "doc_id": rows.column("doc_id").take(pa.array(found.text)),
-                               "start": found.start.astype(np.int32), "end": found.end.astype(np.int32)})
+                               "start": found.start.astype(np.int32)})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around the listed anchors."""
+    """The listed anchors of each document, with the words around."""
     for rows, texts in blocks(batches):
-        words, data, listed = words_of(texts), texts.data.tobytes(), rows.column("listed")
-        text = np.repeat(np.arange(len(rows)), listed.value_lengths().fill_null(0).to_numpy())
-        anchor, around, start, end = listed.flatten().flatten()
-        first, last = words.bounds[text] + start.to_numpy(), words.bounds[text] + end.to_numpy() - 1
-        found = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)]
-        yield pa.record_batch({"anchor": anchor, "around": around, "first": rows.column("doc_id").take(pa.array(text)),
-                               "words": pa.array(found, pa.binary())})
+        words, data = words_of(texts), texts.data.tobytes()
+        found = anchors_of(texts, words).listed(rows.column("starts"))
+        around = [data[a:b] for a, b in zip(words.starts[found.first].tolist(), words.ends[found.last - 1].tolist(), strict=True)]
+        yield pa.record_batch({"anchor": found.hash.view(np.int64), "around": found.around.view(np.int64),
+                               "first": rows.column("doc_id").take(pa.array(found.text)), "words": pa.array(around, pa.binary())})
 
 
 class SuffixAutomaton:
@@ -222,22 +219,22 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ``kept_text`` holds the words that stay, joined by one space.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = (documents.mapInArrow(_anchors, "anchor long, doc_id long, place int")
+    shared = (documents.mapInArrow(_anchors, "anchor long, doc_id long, start int")
               .repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id")
-              .mapInArrow(_shared, "anchor long, doc_id long, place int"))
-    places = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    occurrences = documents.join(places, "doc_id", "left").mapInArrow(
-        _occurrences, "anchor long, around long, doc_id long, start int, end int")
+              .mapInArrow(_shared, "anchor long, doc_id long, start int"))
+    starts = shared.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    occurrences = documents.join(starts, "doc_id", "left").mapInArrow(
+        _occurrences, "anchor long, around long, doc_id long, start int")
     # of equal surroundings, the first document's speak for all
-    listed = (occurrences.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
-              .groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "around", "at.start", "at.end")).alias("listed")))
-    firsts = (documents.join(listed, "doc_id", "left")
+    starts = (occurrences.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+              .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts")))
+    firsts = (documents.join(starts, "doc_id", "left")
               .mapInArrow(_surroundings, "anchor long, around long, first long, words binary")
               .repartition("anchor").sortWithinPartitions("anchor", "first")
               .mapInArrow(_first_documents, "anchor long, around long, firsts array<long>"))
     windows = F.aggregate(F.transform("firsts", lambda first, i: F.when(
         first < F.col("doc_id"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)), F.lit(0), lambda a, b: a + b)
-    repeats = (occurrences.select("anchor", "around", "doc_id", "start").join(firsts, ["anchor", "around"])
+    repeats = (occurrences.join(firsts, ["anchor", "around"])
                .select("doc_id", "start", windows.alias("windows")).where("windows <> 0")
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
     return documents.join(repeats, "doc_id", "left").mapInArrow(
