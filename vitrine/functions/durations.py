@@ -15,8 +15,12 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Signed microseconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Signed microseconds from ``start`` to ``end``; NULL if either is NULL.
+
+    Subtracting wall-clock times involves no time zone, so clock changes of the session's don't count.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

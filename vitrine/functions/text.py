@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 ID_LENGTH = 32
 
 # Optionally signed whole number, surrounding spaces allowed.
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *$"
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 # Blank or all-space text.
-_BLANK = r"^ *$"
+_BLANK = r"^ *\z"
 # 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' with an optional fraction.
-_TIMESTAMP_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?)? *$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # What the source database stored for a blank date.
 BLANK_TIMESTAMP = "1900-01-01 00:00:00"
 
@@ -38,7 +38,7 @@ def parse_timestamp(c: Column) -> Column:
 
     Impossible dates such as 2018-02-30 and any other text give NULL.
     """
-    # The source allowed seven fraction digits; microseconds keep six.
-    text = F.regexp_replace(F.trim(c), r"(\.[0-9]{6})[0-9]$", "$1")
+    # Longer fractions are cut to microseconds.
+    text = F.regexp_replace(c, r"(\.[0-9]{6})[0-9]+\z", "$1")
     return (F.when(c.rlike(_BLANK), F.lit(BLANK_TIMESTAMP).cast("timestamp_ntz"))
              .when(c.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz")))

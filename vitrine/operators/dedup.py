@@ -1,11 +1,8 @@
 """Keeping one row per key.
 
-``dedup_by_key`` is for tables whose rows with equal keys are copies (the
-source tables promise it for their keys): a distinct over whole rows is a hash
-aggregate with map-side partial aggregation, so a key repeated on a third of
-all rows is collapsed before the shuffle.  ``one_row_per_key`` keeps one whole
-row per key when rows of a key differ (a sort aggregate that keeps the first
-value of every other column, also partially aggregated per partition).
+``dedup_by_key`` keeps one whole row per key, whether or not the others are
+copies of it.  Rows are aggregated per partition first, so a key repeated on a
+third of all rows is collapsed before the shuffle.  Select the needed columns first.
 ``latest_per_key`` keeps the greatest row per key under an ordering; Spark
 plans a ``row_number() = 1`` filter as a window group limit that is also
 applied per partition before the shuffle, so hot keys do not pile up.
@@ -18,13 +15,12 @@ from pyspark.sql import functions as F
 
 
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One whole input row per distinct key, for tables whose rows equal in ``keys`` are copies."""
-    return df.distinct()
-
-
-def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One whole input row per distinct key; which row survives is open."""
-    return df.dropDuplicates(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.distinct()
+    one = df.groupBy(*keys).agg(F.any_value(F.struct(*rest)).alias("__row"))
+    return one.select(*[c if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import parse_timestamp, parse_whole_number, truncate_id
-from vitrine.operators.dedup import latest_per_key, one_row_per_key
+from vitrine.operators.dedup import dedup_by_key, latest_per_key
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title",
                   "review_comment_message", "review_creation_date", "review_answer_timestamp")
@@ -56,7 +56,7 @@ def clean_reviews_latest(raw: DataFrame) -> DataFrame:
 def clean_geolocation(geo: DataFrame) -> DataFrame:
     """One whole input point per non-NULL zip prefix (exact text), so the prefix is a key."""
     points = geo.where(F.col("geolocation_zip_code_prefix").isNotNull())
-    return one_row_per_key(points, ["geolocation_zip_code_prefix"]).select(*geo.columns)
+    return dedup_by_key(points, ["geolocation_zip_code_prefix"]).select(*geo.columns)
 
 
 # Typing of raw review rows in DuckDB SQL; __SOURCE__ names the raw rows.
@@ -70,13 +70,13 @@ SELECT left(review_id, 32) AS review_id,
        review_comment_message,
        CASE WHEN regexp_full_match(review_creation_date, ' *') THEN TIMESTAMP '1900-01-01'
             WHEN regexp_full_match(review_creation_date,
-                 ' *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?)? *')
-            THEN TRY_CAST(regexp_replace(trim(review_creation_date), '(\.[0-9]{6})[0-9]$', '\1')
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
+            THEN TRY_CAST(regexp_replace(review_creation_date, '(\.[0-9]{6})[0-9]+$', '\1')
                           AS TIMESTAMP) END AS review_creation_date,
        CASE WHEN regexp_full_match(review_answer_timestamp, ' *') THEN TIMESTAMP '1900-01-01'
             WHEN regexp_full_match(review_answer_timestamp,
-                 ' *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?)? *')
-            THEN TRY_CAST(regexp_replace(trim(review_answer_timestamp), '(\.[0-9]{6})[0-9]$',
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
+            THEN TRY_CAST(regexp_replace(review_answer_timestamp, '(\.[0-9]{6})[0-9]+$',
                                          '\1') AS TIMESTAMP) END AS review_answer_timestamp
 FROM __SOURCE__
 """

@@ -45,11 +45,12 @@ def sale_order_context(orders: DataFrame, order_keys: DataFrame) -> DataFrame:
 
 def sale_rows(order_lines: DataFrame, ctx: DataFrame, seller_keys: DataFrame,
               product_keys: DataFrame, hot_sellers: list | None = None) -> DataFrame:
-    """Sales rows of ``order_lines`` without the surrogate key (see ``build_fact_sale``).
+    """Sales rows of ``order_lines``, with the surrogate key if they have one (see ``build_fact_sale``).
 
     Sellers in ``hot_sellers`` (e.g. from ``operators.skew.hot_keys``) are
     spread over several tasks in the seller lookup.
     """
+    numbered = [c for c in ("sale_sk",) if c in order_lines.columns]
     f = order_lines.join(ctx, "order_id", "left")
     if hot_sellers:
         f = salted_lookup(f, seller_keys.select("seller_id", "seller_key"), "seller_id",
@@ -58,7 +59,7 @@ def sale_rows(order_lines: DataFrame, ctx: DataFrame, seller_keys: DataFrame,
         f = lookup_key(f, seller_keys, "seller_id", "seller_key")
     f = lookup_key(f, product_keys, "product_id", "product_key")
     f = f.select(
-        to_date_key("order_approved_at").alias("sale_date_key"),
+        *numbered, to_date_key("order_approved_at").alias("sale_date_key"),
         "customer_key", "seller_key", "product_key", "order_key", "order_id", "order_item_id",
         "price", "freight_value",
         F.hour("order_purchase_timestamp").alias("purchase_hour"),
@@ -78,24 +79,24 @@ def build_fact_sale(order_lines: DataFrame, orders: DataFrame, seller_keys: Data
     order dimension, whose customer key is that of the customer dimension.
     Sellers holding a large share of the lines are split over several tasks.
     """
-    rows = sale_rows(order_lines, sale_order_context(orders, order_keys), seller_keys,
-                     product_keys,
+    # Numbered before the joins, so that counting the lines doesn't run them.
+    numbered = add_surrogate_key(order_lines, "sale_sk", ["order_id", "order_item_id"])
+    return sale_rows(numbered, sale_order_context(orders, order_keys), seller_keys, product_keys,
                      hot_keys(order_lines, "seller_id") if hot_sellers is None else hot_sellers)
-    return add_surrogate_key(rows, "sale_sk", ["order_id", "order_item_id"])
 
 
 def build_fact_payment(payments: DataFrame, orders: DataFrame, payment_type_keys: DataFrame,
                        order_keys: DataFrame) -> DataFrame:
     """One row per payment line, with the order's approval date key."""
     ctx = order_context(orders, order_keys, ["order_approved_at"])
-    f = payments.join(ctx, "order_id", "left")
-    f = lookup_key(f, payment_type_keys, "payment_type", "payment_type_key")
-    f = f.select(
+    f = add_surrogate_key(payments, "payment_sk", ["order_id", "payment_sequential"])
+    f = lookup_key(f.join(ctx, "order_id", "left"), payment_type_keys, "payment_type", "payment_type_key")
+    return f.select(
+        "payment_sk",
         to_date_key("order_approved_at").alias("payment_date_key"),
         "payment_type_key", "order_key", "order_id", "payment_sequential",
         "payment_installments", "payment_value", "payment_type",
     )
-    return add_surrogate_key(f, "payment_sk", ["order_id", "payment_sequential"])
 
 
 def delivery_measures(orders: DataFrame) -> DataFrame:

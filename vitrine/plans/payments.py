@@ -36,7 +36,7 @@ def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.countDistinct("order_id").alias("orders"),
                  money_total("payment_value").alias("total_value"),
-                 F.avg("payment_value").cast("double").alias("avg_value")))
+                 F.avg(F.col("payment_value").cast("double")).alias("avg_value")))
 
 
 def order_totals(order_lines: DataFrame, payments: DataFrame) -> DataFrame:

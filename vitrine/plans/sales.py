@@ -119,7 +119,7 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = src.shop_orders.select("order_id").join(per_order, "order_id", "left")
     return (orders.groupBy(F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.avg("value").cast("double").alias("avg_order_value"),
+                 F.avg(F.col("value").cast("double")).alias("avg_order_value"),
                  F.avg(F.coalesce("products", F.lit(0))).cast("double")
                  .alias("distinct_products_avg")))
 

@@ -2,9 +2,9 @@
 
 A table is read as many partitions, each a range query of its own, so the
 copy is spread over the cluster instead of streaming through one connection.
-Numeric keys use Spark's column/bound partitioning; string keys (the ids here
-are 32-character hex strings) use one predicate per hash bucket, written in
-the database's SQL dialect.
+Each query selects one hash bucket of the table's split column, with a predicate
+in the database's SQL dialect.  A table without a split column is read over one
+connection, so name one for every table that is not small.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ class JdbcSource:
     ``tables`` maps a source name to the database table; ``bucket_predicate``
     is a format string with ``{column}``, ``{buckets}`` and ``{bucket}`` that
     selects one hash bucket of a string key, e.g. for SQL Server
-    ``"ABS(CHECKSUM({column})) % {buckets} = {bucket}"``.
+    ``"ABS(CHECKSUM({column}) % {buckets}) = {bucket}"``.
     """
 
     url: str
@@ -30,7 +30,7 @@ class JdbcSource:
     properties: dict[str, str] = field(default_factory=dict)
     split_columns: dict[str, str] = field(default_factory=dict)
     buckets: int = 16
-    bucket_predicate: str = "ABS(CHECKSUM({column})) % {buckets} = {bucket}"
+    bucket_predicate: str = "ABS(CHECKSUM({column}) % {buckets}) = {bucket}"
     fetchsize: int = 50_000
 
     def predicates(self, column: str) -> list[str]:

@@ -51,8 +51,7 @@ class SourceTables:
     review_lines = property(lambda self: self.table("review_lines"))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None, name: str | None = None) -> int:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, name: str | None = None) -> int:
     """Writes ``df`` as Parquet and returns (and logs) the number of rows written.
 
     The count is taken by an observation on the write itself, so the data is
@@ -60,12 +59,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """
     label = name or path.rstrip("/").rsplit("/", 1)[-1]
     obs = Observation(f"rows_written_{label}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
-    log.info("wrote %s: %d rows (%s)", label, rows, mode)
+    log.info("wrote %s: %d rows", label, rows)
     return rows
 
 
