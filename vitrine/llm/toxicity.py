@@ -16,7 +16,7 @@ block of texts at once.  Null and empty texts are one window without words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ STEP = WINDOW // 2
 WORDS = 1 << 15       # rows of the hashed tables of words and of trigrams
 TRIGRAMS = 1 << 13
 SIZE = 8              # of a vector and of the state in one direction
-EXAMPLES = 2500       # labelled texts of each kind
+EXAMPLES = 1500       # labelled texts of each kind
 LONGEST_EXAMPLE = 20_000
 STEPS = 400           # of training, each over BATCH windows
 BATCH = 256
@@ -73,6 +73,19 @@ def read_words(texts: Texts) -> Words:
     return Words((hashes % np.uint64(WORDS)).astype(np.int64), trigrams.astype(np.int64), ends - starts, windows, text)
 
 
+def read_all(texts: list[str]) -> Words:
+    """The words of many texts, read a few at a time to save memory."""
+    parts, words, first = [], 0, 0
+    for at in range(0, len(texts), 200):
+        data = [t.encode() for t in texts[at:at + 200]]
+        part = read_words(Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])))
+        part.windows = np.where(part.windows > 0, part.windows + words, 0)
+        part.texts = part.texts + first
+        words, first = words + len(part.own), first + len(data)
+        parts.append(part)
+    return Words(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Words)))
+
+
 def _summed(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys in order, and the sum of the rows of each."""
     order = np.argsort(keys, kind="stable")
@@ -198,11 +211,10 @@ def _greatest(scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
 def fit_toxicity(clean: list[str], toxic: list[str]) -> tuple[Network, tuple[float, float]]:
     """The network, and the curve from a text's number to its probability."""
     network = Network()
-    data = [t.encode() for t in [*clean, *toxic]]
     labels = np.repeat([0, 1], [len(clean), len(toxic)])
     if not len(clean) or not len(toxic):
         return network, fit_probability(np.zeros(len(labels)), labels)
-    words = read_words(Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])))
+    words = read_all([*clean, *toxic])
     random = np.random.default_rng(4)
     first = np.flatnonzero(np.diff(words.texts, prepend=-1))
     amounts = np.diff(np.append(first, len(words.texts)))
