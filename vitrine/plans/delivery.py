@@ -7,10 +7,10 @@ delivered when their status is exactly 'delivered'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.calendar import to_month_key
+from vitrine.functions.calendar import CALENDAR_END, CALENDAR_START, to_month_key
 from vitrine.functions.durations import elapsed_hours
 from vitrine.functions.geography import haversine_km, region_case_sql
 from vitrine.operators.dedup import dedup_by_key
@@ -19,8 +19,8 @@ from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_lat
 from vitrine.plans.common import (
     BUYERS_SQL, MERCHANTS_SQL, buyer_accounts, month_sql, order_review_totals, seller_accounts,
 )
-from vitrine.plans.dimensions import zip_centroids
-from vitrine.plans.facts import DELIVERED_ORDERS_SQL, delivered_orders
+from vitrine.plans.dimensions import build_dim_date, zip_centroids
+from vitrine.plans.facts import DELIVERED, DELIVERED_ORDERS_SQL, delivered_orders
 from vitrine.sources.tables import SourceTables
 
 # Relative error of the approximate percentiles is 1 / QUANTILE_ACCURACY.
@@ -206,7 +206,66 @@ def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.avg(elapsed_hours(approved, carrier)).alias("avg_hours_to_carrier"),
                  F.avg(elapsed_hours(carrier, delivered)).alias("avg_hours_to_customer")))
 
+def count_backlog(orders: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Orders still open at the end of each day, by the step they wait for, and how many are overdue.
+
+    Each order adds one to a count on the day it enters that state and takes it
+    off on its delivery day; running sums over the days give the counts, so no
+    order is repeated for every day it was open.  Orders without a purchase time
+    or with an unknown closing time are left out.
+    """
+    status, delivered = F.col("order_status"), F.to_date("order_delivered_customer_date")
+    lost = status.isin("canceled", "unavailable") | ((status == DELIVERED) & delivered.isNull())
+    purchased, carrier, estimated = (F.to_date(c) for c in (
+        "order_purchase_timestamp", "order_delivered_carrier_date", "order_estimated_delivery_date"))
+    approved = F.least(F.to_date("order_approved_at"), carrier)
+    since = {"open_orders": purchased, "approved": approved, "in_transit": carrier, "overdue": estimated}
+
+    def change(state: str, entered: F.Column) -> F.Column:
+        first = F.when(entered.isNotNull(), F.greatest(entered, purchased))
+        lasts = first.isNotNull() & (delivered.isNull() | (first < delivered))
+        return F.array(*[F.when(lasts & day.isNotNull(), F.struct(F.greatest(day, F.lit(start).cast("date")).alias("day"),
+                                                F.lit(state).alias("state"), F.lit(by).alias("by")))
+                         for day, by in ((first, 1), (delivered, -1))])
+
+    changes = (orders.where(purchased.isNotNull() & ~F.coalesce(lost, F.lit(False)))
+               .select(F.explode(F.concat(*[change(*s) for s in since.items()])).alias("c"))
+               .where("c is not null").select("c.*")
+               .groupBy("day").agg(*[F.sum(F.when(F.col("state") == s, F.col("by"))).alias(s) for s in since]))
+    so_far = Window.orderBy("day")
+    counts = (build_dim_date(orders.sparkSession, start, end).select(F.col("full_date").alias("day"))
+              .join(changes, "day", "left")
+              .select("day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in since]))
+    return counts.select("day", "open_orders", (F.col("open_orders") - F.col("approved")).alias("awaiting_approval"),
+                         (F.col("approved") - F.col("in_transit")).alias("awaiting_carrier"), "in_transit", "overdue")
+
+
+def order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The backlog of open orders on every day of the calendar."""
+    return count_backlog(SourceTables(spark, source_dir).shop_orders)
+
+
 # Reference SQL (DuckDB) of the reports above.
+ORDER_BACKLOG_BY_DAY_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}',
+                                                INTERVAL 1 DAY)) AS DATE) AS day),
+o AS (SELECT order_purchase_timestamp::DATE AS p, order_approved_at::DATE AS a,
+             order_delivered_carrier_date::DATE AS c, order_delivered_customer_date::DATE AS d,
+             order_estimated_delivery_date::DATE AS e
+      FROM shop_orders
+      WHERE order_purchase_timestamp IS NOT NULL
+        AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+        AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_date IS NULL))
+SELECT day, count(p)::BIGINT AS open_orders,
+       count(p) FILTER (WHERE NOT coalesce(c <= day, false) AND NOT coalesce(a <= day, false))::BIGINT
+           AS awaiting_approval,
+       count(p) FILTER (WHERE NOT coalesce(c <= day, false) AND a <= day)::BIGINT AS awaiting_carrier,
+       count(p) FILTER (WHERE c <= day)::BIGINT AS in_transit,
+       count(p) FILTER (WHERE e <= day)::BIGINT AS overdue
+FROM days LEFT JOIN o ON p <= day AND (d IS NULL OR d > day)
+GROUP BY 1
+"""
+
 DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
 WITH d AS ({DELIVERED_ORDERS_SQL})
 SELECT upper(b.customer_state) AS customer_state, count(*)::BIGINT AS delivered_orders,

@@ -5,7 +5,8 @@ an unchanged seller keeps its version; a seller whose zip, city or state
 changed gets its current version closed (``end_date`` the day before, no
 longer current) and a new current version opened on the refresh day; a new
 seller gets its first version.  Sellers missing from a snapshot keep their
-current version.  Versions keep their keys; new versions are numbered after
+current version.  A version that opened on the refresh day itself is corrected in
+place, so a day's snapshot can be sent again.  Versions keep their keys; new versions are numbered after
 the largest existing key (one scalar read back).  The comparison is one full outer join of the
 current versions with the snapshot on ``seller_id``; closed versions pass
 through untouched.
@@ -55,9 +56,14 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, as_of: dt.date) -> D
     for a in TRACKED:
         same = same & F.col(f"c.{a}").eqNullSafe(F.col(f"n.{a}"))
     in_cur, in_new = F.col("c.seller_id").isNotNull(), F.col("n.seller_id").isNotNull()
-    changed = in_cur & in_new & ~same
+    differs = in_cur & in_new & ~same
+    corrected = differs & (F.col("c.start_date") >= F.lit(as_of))
+    changed = differs & (F.col("c.start_date") < F.lit(as_of))
 
-    kept = joined.where(in_cur & ~changed).select(*[F.col(f"c.{c}") for c in COLUMNS])
+    kept = joined.where(in_cur & ~differs).select(*[F.col(f"c.{c}") for c in COLUMNS])
+    corrections = joined.where(corrected).select(
+        "c.seller_key", "c.seller_id", *[F.col(f"n.{a}").alias(a) for a in TRACKED],
+        state_to_region(F.col("n.state")).alias("region"), "c.start_date", "c.end_date", "c.is_current")
     ended = joined.where(changed).select(
         *[F.col(f"c.{c}") for c in COLUMNS if c not in ("end_date", "is_current")],
         F.lit(as_of - dt.timedelta(days=1)).alias("end_date"), F.lit(False).alias("is_current"))
@@ -69,8 +75,8 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, as_of: dt.date) -> D
                       *TRACKED, state_to_region(F.col("state")).alias("region"),
                       F.lit(as_of).alias("start_date"), F.lit(None).cast("date").alias("end_date"),
                       F.lit(True).alias("is_current")))
-    return (closed.select(*COLUMNS).unionByName(kept).unionByName(ended.select(*COLUMNS))
-            .unionByName(opened.select(*COLUMNS)))
+    return (closed.select(*COLUMNS).unionByName(kept).unionByName(corrections)
+            .unionByName(ended.select(*COLUMNS)).unionByName(opened.select(*COLUMNS)))
 
 
 def empty_history(spark) -> DataFrame:

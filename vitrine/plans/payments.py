@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
 from vitrine.plans.common import (
-    month_sql, money_total, order_line_totals, order_paid_totals, zero_money,
+    MONEY_TOTAL, line_value, money_total, month_sql, order_line_totals, order_paid_totals, zero_money,
 )
 from vitrine.sources.tables import SourceTables
 
@@ -77,6 +77,42 @@ def cancelled_order_value(spark: SparkSession, source_dir: str,
                  F.count(F.when(F.col("items_total").isNull(), 1)).alias("orders_without_lines")))
 
 
+def allocate_payments(order_lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid for each order, split over its lines by price plus freight, exact to the cent.
+
+    Shares are rounded down; the cents left over go one each to the lines with
+    the largest fractions cut off, then to the lowest item number.  Orders whose
+    lines are worth nothing are split equally.  Payments without lines keep a
+    row of their own, so the total always equals what was paid.
+    """
+    def cents(amount):
+        return (amount * 100).cast("decimal(18,0)")
+
+    order = Window.partitionBy("order_id", "has_line")
+    lines = order_lines.select("order_id", "order_item_id", "product_id", "seller_id",
+                               cents(line_value()).alias("value"), F.lit(True).alias("has_line"))
+    rows = (lines.join(order_paid_totals(payments), "order_id", "full")
+            .withColumn("paid", cents(F.coalesce("paid_total", zero_money())))
+            .withColumn("all_values", F.coalesce(F.sum("value").over(order), F.lit(0)))
+            .withColumn("part", F.when(F.col("all_values") == 0, 1)
+                        .otherwise(F.col("value") * F.signum("all_values").cast("int")).cast("decimal(18,0)"))
+            .withColumn("whole", F.sum("part").over(order).cast("decimal(18,0)"))
+            .withColumn("product", F.col("paid") * F.col("part"))
+            .withColumn("cut_off", F.pmod("product", "whole"))
+            .withColumn("share", F.expr("(product - cut_off) div whole")))
+    left_over = F.col("paid") - F.sum("share").over(order)
+    place = F.row_number().over(order.orderBy(F.desc("cut_off"), "order_item_id", "product_id", "seller_id"))
+    paid = F.col("share") + F.when(place <= left_over, 1).otherwise(0)
+    return rows.select("order_id", "order_item_id", "product_id", "seller_id",
+                       (paid.cast("decimal(20,0)") / 100).cast(MONEY_TOTAL).alias("paid_value"))
+
+
+def payment_allocation_to_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments by order line, for reports by product and seller without double counting."""
+    src = SourceTables(spark, source_dir)
+    return allocate_payments(src.order_lines, src.order_payments)
+
+
 # Reference SQL (DuckDB) of the reports above.
 PAYMENT_MIX_BY_MONTH_SQL = f"""
 WITH g AS (
@@ -128,3 +164,24 @@ FROM lost LEFT JOIN items ON items.order_id = lost.order_id
 LEFT JOIN paid ON paid.order_id = lost.order_id
 GROUP BY 1, 2
 """
+
+PAYMENT_ALLOCATION_TO_LINES_SQL = """
+WITH p AS (SELECT order_id, CAST(coalesce(sum(payment_value), 0) * 100 AS HUGEINT) AS paid
+           FROM order_payments GROUP BY 1),
+l AS (SELECT *, CAST((coalesce(price, 0) + coalesce(freight_value, 0)) * 100 AS HUGEINT) AS v FROM order_lines),
+t AS (SELECT l.*, coalesce(p.paid, 0) AS paid, sum(v) OVER o AS total, count(*) OVER o AS n
+      FROM l LEFT JOIN p ON p.order_id = l.order_id WINDOW o AS (PARTITION BY l.order_id)),
+x AS (SELECT *, CAST(CASE WHEN total = 0 THEN paid ELSE paid * v END AS HUGEINT) AS product,
+             CAST(CASE WHEN total = 0 THEN n ELSE total END AS HUGEINT) AS whole FROM t),
+y AS (SELECT *, product // whole AS share, product % whole AS cut_off FROM x),
+z AS (SELECT *, paid - sum(share) OVER (PARTITION BY order_id) AS left_over,
+             row_number() OVER (PARTITION BY order_id
+                                ORDER BY cut_off DESC, order_item_id, product_id, seller_id) AS place
+      FROM y)
+SELECT order_id, order_item_id, product_id, seller_id,
+       CAST((share + CASE WHEN place <= left_over THEN 1 ELSE 0 END)::DECIMAL(20,2) / 100 AS DECIMAL(20,2)) AS paid_value
+FROM z
+UNION ALL
+SELECT order_id, NULL, NULL, NULL, CAST(paid::DECIMAL(20,2) / 100 AS DECIMAL(20,2))
+FROM p WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.order_id = p.order_id)
+"""

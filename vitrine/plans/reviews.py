@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import to_month_key
 from vitrine.functions.codes import has_comment, is_negative_review
 from vitrine.functions.durations import elapsed_hours
 from vitrine.plans.cleansing import REVIEW_CLEANSE_LATEST_SQL, clean_reviews_latest
-from vitrine.plans.common import PRODUCT_CATEGORY_SQL, month_sql
+from vitrine.plans.common import PRODUCT_CATEGORY_SQL, month_sql, order_review_totals
 from vitrine.plans.dimensions import product_attributes
-from vitrine.plans.facts import DELIVERED_ORDERS_SQL, delivered_orders
+from vitrine.plans.facts import DELIVERED, DELIVERED_ORDERS_SQL, delivered_orders
 from vitrine.sources.tables import SourceTables
 
 
@@ -72,7 +72,78 @@ def review_answer_time_by_month(spark: SparkSession, source_dir: str) -> DataFra
                  (F.avg(F.col("commented").cast("double")) * 100.0).alias("comment_pct")))
 
 
+def rank_sellers(order_lines: DataFrame, orders: DataFrame, reviews: DataFrame,
+                 min_reviews: int = 10) -> DataFrame:
+    """Sellers with at least ``min_reviews`` reviews of delivered orders, best mean score first.
+
+    Ranks are counted within bands of nearly equal means, after the sellers of
+    better bands, so no task has to sort all sellers.
+    """
+    delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id")
+    sellers = (order_lines.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct())
+    rated = (sellers.join(order_review_totals(reviews).join(delivered, "order_id", "left_semi"), "order_id")
+             .groupBy("seller_id")
+             .agg(F.sum("reviews").alias("reviews"),
+                  (F.sum("score_sum") / F.sum("reviews")).alias("avg_review_score"))
+             .where(F.col("reviews") >= min_reviews)
+             .withColumn("band", F.floor(F.col("avg_review_score") * 1000)))
+    better = F.sum("sellers").over(Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1))
+    bands = (rated.groupBy("band").agg(F.count(F.lit(1)).alias("sellers"))
+             .select("band", F.coalesce(better, F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("band").orderBy(
+        F.desc("avg_review_score"), F.desc("reviews"), "seller_id"))
+    return (rated.withColumn("place", place).join(bands, "band")
+            .select((F.col("before") + F.col("place")).cast("int").alias("rank"), "seller_id", "reviews",
+                    "avg_review_score"))
+
+
+def seller_review_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers ranked by the mean review score of their delivered orders."""
+    src = SourceTables(spark, source_dir)
+    return rank_sellers(src.order_lines, src.shop_orders, clean_reviews_latest(src.review_lines))
+
+
+def rate_words(reviews: DataFrame) -> DataFrame:
+    """Per word of the review messages: how many reviews contain it, and how many of those are negative.
+
+    A word is a run of letters and combining marks, lower-cased.
+    """
+    letters = F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    negative = is_negative_review(F.col("review_score"))
+    return (reviews.select(F.explode(F.array_distinct(letters)).alias("word"), negative.alias("is_negative"))
+            .groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("is_negative").alias("negative"))
+            .withColumn("negative_pct", 100.0 * F.col("negative") / F.col("reviews")))
+
+
+def review_words_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of review messages with the share of negative reviews among those that use them."""
+    return rate_words(clean_reviews_latest(SourceTables(spark, source_dir).review_lines))
+
+
 # Reference SQL (DuckDB) of the reports above.
+SELLER_REVIEW_RANKING_SQL = f"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}),
+s AS (SELECT DISTINCT order_id, seller_id FROM order_lines WHERE seller_id IS NOT NULL),
+r AS (SELECT s.seller_id, count(*)::BIGINT AS reviews, avg(rl.review_score) AS avg_review_score
+      FROM rl JOIN s ON s.order_id = rl.order_id
+      WHERE rl.order_id IN (SELECT order_id FROM shop_orders WHERE order_status = 'delivered')
+      GROUP BY 1 HAVING count(*) >= 10)
+SELECT CAST(row_number() OVER (ORDER BY avg_review_score DESC, reviews DESC, seller_id) AS INTEGER) AS rank,
+       seller_id, reviews, avg_review_score
+FROM r
+"""
+
+REVIEW_WORDS_BY_RATING_SQL = rf"""
+WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}),
+w AS (SELECT unnest(list_distinct(regexp_extract_all(lower(review_comment_message), '[\p{{L}}\p{{M}}]+'))) AS word,
+             review_score <= 2 AS bad
+      FROM rl)
+SELECT word, count(*)::BIGINT AS reviews, count(*) FILTER (WHERE bad)::BIGINT AS negative,
+       100.0 * count(*) FILTER (WHERE bad) / count(*) AS negative_pct
+FROM w GROUP BY 1
+"""
+
 REVIEW_SCORE_BY_DELAY_SQL = f"""
 WITH rl AS ({REVIEW_CLEANSE_LATEST_SQL}), d AS ({DELIVERED_ORDERS_SQL})
 SELECT d.delay_days, count(*)::BIGINT AS reviews, avg(rl.review_score) AS avg_score,
