@@ -5,7 +5,8 @@ taken in arrival (modification-time) order.  Sinks that must be replaced or
 upserted write each micro-batch to its own ``batch_id=N`` partition by
 overwrite: when a batch is replayed after a failure or restart, it replaces
 its own earlier output, so no row is ever written twice.  An upserted table
-is read as the newest batch's row per key (``latest_rows``).
+holds the newest batch's row per key; ``fold_batches`` brings it up to date after
+each run from the batches since the last one.
 """
 
 from __future__ import annotations
@@ -49,6 +50,32 @@ def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
             .drop("__rank", BATCH_COLUMN))
 
 
+def _newest(batches: DataFrame) -> int:
+    """The largest batch number with rows, or -1."""
+    return batches.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
+
+
+def fold_batches(spark: SparkSession, log_path: str, schema, keys: list[str]) -> DataFrame:
+    """The newest row per key of all batches logged at ``log_path``, as a written table.
+
+    The result of the last call is kept beside the log, numbered by the last
+    batch in it, so only later batches are read again.  Call it when no batch is
+    being written; calling it again changes nothing.
+    """
+    folded_path = f"{log_path.rstrip('/')}_folded"
+    for path in (log_path, folded_path):     # both can be read before the first batch
+        write_batch(spark.createDataFrame([], schema), path, -1)
+    folded = read_batches(spark, folded_path, schema)
+    last = _newest(folded)
+    previous = folded.where(F.col(BATCH_COLUMN) == last)
+    later = read_batches(spark, log_path, schema).where(F.col(BATCH_COLUMN) > last)
+    newest = _newest(later)
+    if newest < 0:
+        return previous.drop(BATCH_COLUMN)
+    write_batch(latest_rows(previous.unionByName(later), keys), folded_path, newest)
+    return read_batches(spark, folded_path, schema).where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+
+
 def run_available(stream: DataFrame, checkpoint: str, output_mode: str = "append",
                   foreach_batch: Callable[[DataFrame, int], None] | None = None,
                   sink_path: str | None = None, name: str | None = None) -> StreamingQuery:

@@ -2,7 +2,8 @@
 
 A streaming aggregation per order keeps the running totals in Spark's state
 store; each micro-batch upserts the orders it changed into a change log
-partitioned by batch, and the table is the newest logged row per order.
+partitioned by batch; after each run the table ``payment_totals`` is written anew from
+the newest logged row per order.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from vitrine.plans.common import MONEY_TOTAL
 from vitrine.streaming.common import (
-    latest_rows, read_batches, read_landing, run_available, write_batch,
+    fold_batches, read_landing, run_available, write_batch,
 )
 
 TOTALS_SCHEMA = T.StructType([
@@ -43,7 +44,10 @@ def run_payment_totals(spark: SparkSession, landing_dir: str, out_dir: str, chec
     run_available(stream, checkpoint_dir, output_mode="update",
                   foreach_batch=lambda df, batch_id: write_batch(df, log_path, batch_id),
                   name="payment_totals")
+    (fold_batches(spark, log_path, TOTALS_SCHEMA, ["order_id"])
+     .write.mode("overwrite").parquet(f"{out_dir}/payment_totals"))
 
 
 def read_payment_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(read_batches(spark, f"{out_dir}/order_totals", TOTALS_SCHEMA), ["order_id"])
+    """The current totals, one row per order."""
+    return spark.read.parquet(f"{out_dir}/payment_totals")

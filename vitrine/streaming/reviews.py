@@ -4,8 +4,8 @@ The newest raw version per raw review id is kept in Spark's state store by a
 streaming aggregation (``max`` over the version ordering, NULL lowest), so
 late and re-landed rows are applied whenever they arrive and none is dropped
 for lateness.  Each micro-batch upserts the ids it changed into a change log
-partitioned by batch; the table is the newest logged version per id, typed,
-without ids whose newest version does not parse.
+partitioned by batch; after each run the table ``reviews`` is written anew from the
+newest logged version per id, typed, without ids whose newest version does not parse.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.plans.cleansing import REVIEW_COLUMNS, REVIEW_VERSION_ORDER, type_reviews
 from vitrine.sources.schemas import SOURCE_SCHEMAS
 from vitrine.streaming.common import (
-    latest_rows, read_batches, read_landing, run_available, write_batch,
+    fold_batches, read_landing, run_available, write_batch,
 )
 
 
@@ -41,11 +41,11 @@ def run_review_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
     run_available(stream, checkpoint_dir, output_mode="update",
                   foreach_batch=lambda df, batch_id: write_batch(df, log_path, batch_id),
                   name="review_versions")
+    typed = type_reviews(fold_batches(spark, log_path, SOURCE_SCHEMAS["review_lines"], ["review_id"]))
+    (typed.where(F.col("review_id").isNotNull() & F.col("review_score").isNotNull())
+     .write.mode("overwrite").parquet(f"{out_dir}/reviews"))
 
 
 def read_latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current cleansed reviews."""
-    versions = latest_rows(read_batches(spark, f"{out_dir}/review_versions",
-                                        SOURCE_SCHEMAS["review_lines"]), ["review_id"])
-    typed = type_reviews(versions)
-    return typed.where(F.col("review_id").isNotNull() & F.col("review_score").isNotNull())
+    return spark.read.parquet(f"{out_dir}/reviews")
