@@ -9,8 +9,10 @@ parsed scan is written once, so good and rejected rows are split from the
 same materialised result; rejected lines are kept apart with their file, and
 a file with more rejects than its budget fails the load.
 
-Quoted line breaks need ``multiLine``, which reads each file in one task:
-sources should arrive as many files of moderate size, not one huge file.
+A file is read by many tasks unless a quoted field spans lines.  That shows in a
+line with an odd number of quotes, which a first scan looks for; a table with such
+a line is read with ``multiLine``, one task per file, so it should arrive as many
+files of moderate size.
 """
 
 from __future__ import annotations
@@ -44,17 +46,23 @@ class ErrorBudgetExceeded(ValueError):
     """A source file had more malformed lines than its budget allows."""
 
 
-def csv_options() -> dict[str, str]:
-    return {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
+def csv_options(multi_line: bool) -> dict[str, str]:
+    return {"header": "true", "multiLine": str(multi_line).lower(), "quote": '"', "escape": '"',
             "encoding": "UTF-8", "timestampNTZFormat": TIMESTAMP_FORMAT,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def has_fields_across_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may go on in the next line: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of the CSV files at ``path`` with ``schema``, their corrupt-record text and file."""
     full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    df = spark.read.schema(full).options(**csv_options()).csv(path)
+    df = spark.read.schema(full).options(**csv_options(has_fields_across_lines(spark, path))).csv(path)
     blanks = {f.name: F.when(F.col(f.name) == "", None).otherwise(F.col(f.name))
               for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(blanks).withColumn(SOURCE_FILE, F.input_file_name())
