@@ -71,6 +71,25 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(documents, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def _changed(words: list[str], places: range, by: str) -> list[str]:
+    return [f"{by}{i}" if i in places else w for i, w in enumerate(words)]
+
+
+def test_pairs_that_are_nearer_to_each_other_than_to_their_template_are_linked(spark):
+    template, texts, groups = ROWS[9][1].split(), [], []
+    for i in range(24):      # copies at 0.97 of the template
+        texts.append(_changed(template, range(10 * i, 10 * i + 1), "copy"))
+        groups.append(0)
+    for i in range(60):      # two texts at 0.74 of the template and 0.76 of each other
+        places = range(5 + i % 18, 290, 22)
+        both = _changed(template, places[:5], f"both{i}x")
+        texts += [_changed(both, places[5:9], f"one{i}x"), _changed(both, places[9:13], f"two{i}x")]
+        groups += [len(texts) - 2] * 2
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(groups))
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     found = {r.id: r.component for r in connected_components(chain).collect()}

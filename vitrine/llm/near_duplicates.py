@@ -7,10 +7,14 @@ side, m * m tables are served by 2 * m keys of ``ROWS`` minhashes each, where
 plain banding would compute the minhashes of every table anew.  Documents
 sharing a table key are compared on their full shingle sets.
 
-A table's documents are compared with the most central of them, not pair by
-pair: the one whose keys are shared most widely, which in a family of copies is
-the text that the others derive from.  Documents with equal shingle sets are
-one node throughout.
+A bucket is what shares a table key.  Its documents are first compared with the
+most central of them, its chief: the one whose keys are shared most widely, which
+in a family of copies is the text that the others derive from.  That puts most of
+them into one group.  Then all pairs of a bucket that are still in different
+groups are compared too, except where their distances from the chief differ by
+more than a link allows: one minus the Jaccard similarity obeys the triangle
+inequality, so such a pair cannot be linked.  No link within a bucket is lost.
+Documents with equal shingle sets are one node throughout.
 
 Null and empty texts have no shingles and link with nothing.  Texts of fewer
 than five words have one shingle, the whole sequence.  Extra columns are ignored.
@@ -65,17 +69,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.arange(0, keys.size + 1, 2 * SIDE, dtype=np.int32), keys.ravel().view(np.int64))})
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = []
         for name in ("text_a", "text_b"):
             hashes, bounds = _shingles(texts_of(batch.column(name)))
             sides.append([np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
-        keep = []
-        for x, y in zip(*sides, strict=True):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides, strict=True)], np.int64)
+        either = np.array([len(x) + len(y) for x, y in zip(*sides, strict=True)], np.int64) - both
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"),
+                               "linked": 100 * both >= PERCENT * either, "distance": 1 - both / either})
 
 
 def _tables(nodes: DataFrame) -> DataFrame:
@@ -91,20 +94,43 @@ def _tables(nodes: DataFrame) -> DataFrame:
             .select(F.xxhash64("l", "r").alias("bucket"), "node", "central"))
 
 
-def _candidates(tables: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each table's most central node with its other nodes."""
+def _with_chief(tables: DataFrame) -> DataFrame:
+    """(bucket, node, a, b) of each bucket's other nodes, a and b being the node and the chief in order."""
     chief = (tables.groupBy("bucket").agg(F.max(F.struct("central", -F.col("node"))).alias("chief"),
                                           F.count("*").alias("size"))
              .where("size > 1").select("bucket", (-F.col("chief.col2")).alias("chief")))
     return (tables.join(chief, "bucket").where("node <> chief")
-            .select(F.least("node", "chief").alias("a"), F.greatest("node", "chief").alias("b")).distinct())
+            .select("bucket", "node", F.least("node", "chief").alias("a"), F.greatest("node", "chief").alias("b")))
 
 
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket in different groups that may be linked by their distances from its chief."""
+    placed = (members.join(compared, ["a", "b"]).join(groups.withColumnRenamed("id", "node"), "node", "left")
+              .select("bucket", "node", "linked", "distance", F.coalesce("component", "node").alias("group")))
+    # two nodes linked to the chief are in its group, so one of each pair is not
+    one = placed.where("not linked").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "distance")))
+    near = F.abs(F.col("distance") - F.col("other_distance")) <= 1 - PERCENT / 100 + 1e-9
+    return (placed.join(one, "bucket").where((F.col("group") != F.col("other_group")) & near)
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
+def _compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """(a, b, linked, distance) of each pair (a, b)."""
     texts = documents.select("doc_id", "text")
     both = (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+    return (both.select("a", "b", "text_a", "text_b")
+            .mapInArrow(_compare, "a long, b long, linked boolean, distance double"))
+
+
+def _groups(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, component) of the nodes that are linked with others."""
+    members = _with_chief(_tables(nodes))
+    compared = saved(_compared(members.select("a", "b").distinct(), documents))
+    groups = connected_components(compared.where("linked"))
+    more = saved(_compared(_still_apart(members, compared, groups), documents).where("linked").select("a", "b"))
+    return groups if more.isEmpty() else connected_components(
+        groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -114,8 +140,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         _sign, "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"))
     nodes = signed.groupBy("set_1", "set_2").agg(F.min_by("keys", "doc_id").alias("keys"),
                                                  F.min("doc_id").alias("node"))
-    links = _verified(_candidates(_tables(nodes)), documents)
-    groups = connected_components(links)
+    groups = _groups(nodes, documents)
     found = (signed.select("doc_id", "n_shingles", "set_1", "set_2")
              .join(nodes.select("set_1", "set_2", "node"), ["set_1", "set_2"])
              .join(groups.withColumnRenamed("id", "node"), "node", "left")
