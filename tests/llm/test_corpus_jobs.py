@@ -216,6 +216,17 @@ def test_longest_rule_decides_and_unwanted_names_are_blocked(spark):
     assert [tuple(r) for r in found.where("page_id = 3").select("host", "path").collect()] == [("x.example.com", "/de/1")]
 
 
+def test_rare_words_count_however_many_others_there_are(spark):
+    words = ["".join("abcdefghij"[int(d)] for d in str(n)) for n in range(100_000, 160_000)]
+    pages = spark.createDataFrame([(0, "http://viagra/", "")], "page_id long, url string, html string").union(
+        spark.createDataFrame([(" ".join(words[i::60]),) for i in range(60)], "words string")
+        .select(F.explode(F.split("words", " ")).alias("word"))
+        .select(F.lit(1), F.concat(F.lit("http://good.example.org/"), "word", F.lit("/"), "word"), F.lit("<title>good</title>")))
+    pages = pages.union(spark.range(40_000).select(F.lit(2), F.lit("http://cheap/"), F.lit("")))
+    found = url_filter.judge_urls(pages, {}).select("page_id", "verdict").distinct().collect()
+    assert sorted(map(tuple, found)) == [(0, "block"), (1, "allow"), (2, "block")]
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     vectors = RANDOM.standard_normal((600, 16))
     vectors[40:60] = vectors[40]
