@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm import decision_rules, neighbours, quality_compression, toxicity, url_filter
+from vitrine.llm import decision_rules, neighbours, quality_compression, repeated_passages, toxicity, url_filter
 from vitrine.llm.components import connected_components
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.repeated_passages import WINDOW, SuffixAutomaton, remove_repeated_passages
@@ -96,7 +96,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeated_passages_match_a_set_of_windows(documents, nothing):
+@pytest.mark.parametrize("most", [repeated_passages.MOST, 3])
+def test_repeated_passages_match_a_set_of_windows(documents, nothing, monkeypatch, most):
+    monkeypatch.setattr(repeated_passages, "MOST", most)     # 3: the shared passage's edges are spread
     seen, wanted = set(), {}
     for i, text, *_ in ROWS:
         words = _words(text)

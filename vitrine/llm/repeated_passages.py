@@ -13,6 +13,9 @@ seen so far, in order of document id, gives the matching statistics of the next
 one: wherever the longest match reaches 13 words, a window is a repeat.  Every
 shard's automaton is as large as the different surroundings of one anchor, so
 none has to hold the corpus, and no document meets a shard it cannot match.
+An anchor with more than ``MOST`` different surroundings, as at the edges of a very
+common passage, has no automaton: its windows are spread by their own hashes, and
+the least document id of each is its first document.
 
 Null and empty texts have no words and stay as they are.  Extra columns are ignored.
 """
@@ -31,6 +34,7 @@ from vitrine.llm.text_arrays import Spans, Texts, blocks, local_index, span_hash
 
 WINDOW = 13
 ANCHOR = 4
+MOST = 1000                 # different surroundings of one anchor that an automaton takes
 REACH = WINDOW - ANCHOR     # words of a window on either side of its anchor, at most
 
 
@@ -110,13 +114,21 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The listed anchors of each document, with the words around."""
+    """The listed anchors of each document, with the words around, or hashes of the windows for those to ``spread``."""
     for rows, texts in blocks(batches):
         words, data = words_of(texts), texts.data.tobytes()
         found = anchors_of(texts, words).listed(rows.column("starts"))
-        around = [data[a:b] for a, b in zip(words.starts[found.first].tolist(), words.ends[found.last - 1].tolist(), strict=True)]
+        apart = found.listed(rows.column("spread"))
+        spread = np.isin(found.text << 32 | found.start, apart.text << 32 | apart.start)
+        around = [b"" if s else data[a:b] for s, a, b in zip(
+            spread.tolist(), words.starts[found.first].tolist(), words.ends[found.last - 1].tolist(), strict=True)]
+        amounts = np.where(spread, found.last - found.first - WINDOW + 1, 0)
+        anchor, place = local_index(amounts)
+        begin = found.first[anchor] + place
+        windows = span_hashes(span_hashes(texts.data, words.starts, words.ends), begin, begin + WINDOW)
         yield pa.record_batch({"anchor": found.hash.view(np.int64), "around": found.around.view(np.int64),
-                               "first": rows.column("doc_id").take(pa.array(found.text)), "words": pa.array(around, pa.binary())})
+                               "first": rows.column("doc_id").take(pa.array(found.text)), "words": pa.array(around, pa.binary()),
+                               "windows": pa.ListArray.from_arrays(np.append(0, np.cumsum(amounts)).astype(np.int32), windows.view(np.int64))})
 
 
 class SuffixAutomaton:
@@ -226,12 +238,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     occurrences = documents.join(starts, "doc_id", "left").mapInArrow(
         _occurrences, "anchor long, around long, doc_id long, start int")
     # of equal surroundings, the first document's speak for all
-    starts = (occurrences.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-              .groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts")))
-    firsts = (documents.join(starts, "doc_id", "left")
-              .mapInArrow(_surroundings, "anchor long, around long, first long, words binary")
+    different = occurrences.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+    common = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST)
+    starts = (different.join(common, "anchor", "left").groupBy("at.doc_id")
+              .agg(F.collect_list("at.start").alias("starts"),
+                   F.collect_list(F.when(F.col("n").isNotNull(), F.col("at.start"))).alias("spread")))
+    surroundings = documents.join(starts, "doc_id", "left").mapInArrow(
+        _surroundings, "anchor long, around long, first long, words binary, windows array<long>")
+    firsts = (surroundings.where("size(windows) = 0").select("anchor", "around", "first", "words")
               .repartition("anchor").sortWithinPartitions("anchor", "first")
               .mapInArrow(_first_documents, "anchor long, around long, firsts array<long>"))
+    spread = surroundings.select("anchor", "around", "first", F.posexplode("windows").alias("place", "window"))
+    seen = spread.groupBy("window").agg(F.min("first").alias("seen"))
+    firsts = firsts.union(spread.join(seen, "window").groupBy("anchor", "around").agg(F.transform(
+        F.array_sort(F.collect_set(F.struct("place", "seen"))), lambda window: window.seen).alias("firsts")))
     windows = F.aggregate(F.transform("firsts", lambda first, i: F.when(
         first < F.col("doc_id"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)), F.lit(0), lambda a, b: a + b)
     repeats = (occurrences.join(firsts, ["anchor", "around"])
