@@ -107,9 +107,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield rows, texts_of(rows.column(column))
 
 
-def words_of(texts: Texts) -> Spans:
-    """The words of every text."""
-    inside = ~SPACE[texts.data]
+def words_of(texts: Texts, between: np.ndarray = SPACE) -> Spans:
+    """The words of every text; ``between`` marks the bytes that separate words."""
+    inside = ~between[texts.data]
     first, last = inside.copy(), inside.copy()
     if len(inside):
         first[1:] &= ~inside[:-1]
