@@ -93,17 +93,22 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
+def cut(batch: pa.RecordBatch, columns: list[str], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``size`` bytes of text in ``columns``, or one row with more."""
+    if not batch.num_rows:
+        return
+    lengths = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    part = np.cumsum(lengths) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(a, b - a)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cuts record batches so that each part holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths) // size
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            rows = batch.slice(a, b - a)
+        for rows in cut(batch, [column], size):
             yield rows, texts_of(rows.column(column))
 
 
