@@ -170,6 +170,13 @@ def test_shards_keep_copies_together_unless_no_shard_could_hold_them(spark, noth
     assert shard_documents(nothing).count() == 0
 
 
+def test_copies_of_one_text_spread_over_all_shards(spark):
+    rows = [(i, "the same", i, "x") for i in range(8000)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string, first long, Size string"), 8).toPandas()
+    assert placed.groupby("shard").size().between(900, 1100).all() and placed.shard.nunique() == 8
+    assert (placed["first"] == placed.doc_id).all()
+
+
 def _labelled(spark, good: str, bad: str, label: str):
     rows = [(i, " ".join(f"{(bad if i % 3 == 0 else good)}{w}" if k % 4 == 0 else w for k, w in enumerate(_text(60).split())))
             for i in range(600)]

@@ -40,7 +40,7 @@ def pack_vectors(needs: np.ndarray, bins: int) -> np.ndarray:
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``documents`` with size (bytes and one), shard, and slot: the place there, from 0 without gaps."""
     spark = documents.sparkSession
-    names = [c for c in documents.columns if c not in ("size", "shard", "slot")]
+    names = [c for c in documents.columns if c.lower() not in ("size", "shard", "slot")]
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     own = F.xxhash64("text")
     sums = [F.sum("size").alias("bytes"), F.sum("_words").alias("words"), F.count("*").alias("rows")]
@@ -57,7 +57,7 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     share = found[["bytes", "rows"]].sum() / shards
     whole = found.groupby("_cell")[["bytes", "rows"]].sum()
     crowded = whole.index[(whole > share).any(axis=1)].tolist()
-    if crowded and len(found) > shards:
+    if crowded:
         over = (F.col("bytes") > float(share["bytes"])) | (F.col("rows") > float(share["rows"]))
         texts = [r[0] for r in counted.where(F.col("_cell").isin(crowded)).groupBy("_text").agg(*sums).where(over).collect()]
         by_id = F.when(F.col("_text").isin(texts), F.floor(F.col("_id") / PARTS) + CELLS).otherwise(F.col("_cell"))
@@ -68,11 +68,11 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     found["first"] = found.groupby("shard")["rows"].cumsum() - found["rows"]
 
     places = spark.createDataFrame(found[["_cell", "_part", "shard", "first"]].astype("int64"),
-                                   "_cell long, _part long, shard long, first long")
+                                   "_cell long, _part long, _shard long, _first long")
     within = Window.partitionBy("_cell", "_part").orderBy("doc_id", "_text")
     return (sized.withColumn("_part", F.col("_id") % PARTS).withColumn("_row", F.row_number().over(within) - 1)
             .join(F.broadcast(places), ["_cell", "_part"])
-            .select(*names, "size", F.col("shard").cast("int").alias("shard"), (F.col("first") + F.col("_row")).alias("slot")))
+            .select(*names, "size", F.col("_shard").cast("int").alias("shard"), (F.col("_first") + F.col("_row")).alias("slot")))
 
 
 def corpus_shards(spark: SparkSession, source_dir: str) -> DataFrame:

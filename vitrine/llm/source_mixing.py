@@ -56,7 +56,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     ``taken`` is at most ``EPOCHS`` times the size.  One document of a source may
     be taken in part, where the budget ends.
     """
-    names = [c for c in documents.columns if c not in ("size", "source_size", "target", "taken")]
+    names = [c for c in documents.columns if c.lower() not in ("size", "source_size", "target", "taken")]
     key = F.xxhash64("doc_id", F.lit(SEED))
     sized = documents.select(*names, word_count(F.col("text")).alias("size"), key.alias("_key"),
                              F.floor((key / 2.0**64 + 0.5) * SLICES).cast("int").alias("_slice"))
@@ -78,7 +78,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, the one at the end of a budget in part."""
-    names = [c for c in documents.columns if c not in ("size", "source_size", "target", "taken")]
+    names = [c for c in documents.columns if c.lower() not in ("size", "source_size", "target", "taken")]
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")
