@@ -32,9 +32,9 @@ STEP = WINDOW // 2
 WORDS = 1 << 15       # rows of the hashed tables of words and of trigrams
 TRIGRAMS = 1 << 13
 SIZE = 8              # of a vector and of the state in one direction
-EXAMPLES = 1500       # labelled texts of each kind
+EXAMPLES = 2500       # labelled texts of each kind
 LONGEST_EXAMPLE = 20_000
-STEPS = 400           # of training, each over BATCH windows
+STEPS = 700           # of training, each over BATCH windows
 BATCH = 256
 TOXIC_SHARE = 0.2     # of a corpus, for the probabilities
 AT_ONCE = 4096        # windows scored together
