@@ -39,3 +39,14 @@ def attach_aggregate(parent: DataFrame, child: DataFrame, on: str | list[str],
     keys = [on] if isinstance(on, str) else list(on)
     return parent.join(child.groupBy(*keys).agg(*aggs), keys, "left")
 
+
+def lookup_valid(df: DataFrame, versions: DataFrame, key: str, date: str, columns: list[str]) -> DataFrame:
+    """Adds ``columns`` of the version of ``key`` that is in force on ``date``.
+
+    Versions hold from ``start_date`` to ``end_date``, both included, or without end, and
+    must not overlap, so no row multiplies.  Without such a version, or a date, the columns are NULL.
+    """
+    side = versions.select(F.col(key).alias("__key"), F.col("start_date").alias("__start"),
+                           F.col("end_date").alias("__end"), *columns)
+    in_force = (F.col(date) >= F.col("__start")) & (F.col("__end").isNull() | (F.col(date) <= F.col("__end")))
+    return df.join(side, (F.col(key) == F.col("__key")) & in_force, "left").drop("__key", "__start", "__end")
