@@ -33,7 +33,7 @@ def _expected(rows: list[tuple]) -> set[tuple]:
 def test_accents_case_and_space_do_not_split_a_city(spark):
     rows = [("São Paulo", "SP"), ("São  Paulo ", "sp"), ("SAO PAULO", "SP"), ("são paulo\n", "SP"), ("Sao Paulo", None),
             ("Açu", "RN"), ("ACU", "RN"), ("åre", "RN"), ("are", "RN"), ("", "RN"), ("  ", "RN"), (None, "RN"), ("Ấb", "RN"), ("ab", "RN"),
-            ("ña", "X"), ("ña", "X"), ("na", "X"), ("o'b", "X"), ("ob", "X")]
+            ("n\u0303a", "X"), ("\u00f1a", "X"), ("na", "X"), ("o'b", "X"), ("ob", "X")]
     found = {tuple(r) for r in standard_cities(spark.createDataFrame(rows, "city string, state string")).collect()}
     names = {(state, spelling): name for state, spelling, _, name in found}
     assert {names["SP", s] for s in ("São Paulo", "SAO PAULO", "são paulo\n")} == {"são paulo"}
@@ -41,7 +41,7 @@ def test_accents_case_and_space_do_not_split_a_city(spark):
     assert names["RN", "Açu"] == "acu"                                   # a tie goes by code point
     assert names["RN", "åre"] == "åre" and names["RN", "are"] == "are"   # a ring is no accent that is ignored
     assert names["RN", "Ấb"] == names["RN", "ab"] == "ab" and names["X", "o'b"] == "o'b"
-    assert len({names["X", s] for s in ("ña", "ña", "na")}) == 1 and len(found) == len(rows) - 1
+    assert len({names["X", s] for s in ("n\u0303a", "\u00f1a", "na")}) == 1 and len(found) == len(rows) - 1
 
 
 @pytest.mark.parametrize("source_dir", sample_dirs())
