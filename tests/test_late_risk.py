@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from vitrine.plans.common import buyer_accounts, seller_accounts
 from vitrine.plans.risk import SCORED_FROM, estimate_late_risk, handover_features, late_delivery_risk
-from vitrine.sources.tables import SourceTables
+from vitrine.sources.tables import SourceTables, write_table
 
 
 def _risks(source: SourceTables, orders) -> dict[str, float]:
@@ -25,7 +25,8 @@ def source(spark):
 
 
 @pytest.fixture(scope="module")
-def risks(source):
+def risks(source, tmp_path_factory):
+    write_table(source.category_names, str(tmp_path_factory.mktemp("written")))     # scoring must work after other jobs
     return {r.order_id: r.late_risk for r in late_delivery_risk(source.spark, source.source_dir).collect()}
 
 

@@ -17,7 +17,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,9 +89,12 @@ def estimate_late_risk(known: DataFrame, names: list[str], scored_from: dt.date
         return scored.select("order_id", F.lit(both[0]).alias("late_risk"))
     vectors = VectorAssembler(inputCols=names, outputCol="features")
     model = LogisticRegression(labelCol="late", regParam=1e-4, maxIter=100).fit(vectors.transform(past).select("late", "features"))
+    # written out, as the model's own transform can't be sent to tasks once the session has observed a write;
     # rounded, as sums over many tasks differ in their last digits from run to run
-    risk = F.round(vector_to_array("probability")[1], 9)
-    return model.transform(vectors.transform(scored)).select("order_id", risk.alias("late_risk"))
+    level = F.lit(float(model.intercept))
+    for name, weight in zip(names, model.coefficients.toArray().tolist(), strict=True):
+        level = level + F.lit(weight) * F.col(name)
+    return scored.select("order_id", F.round(1 / (1 + F.exp(-level)), 9).alias("late_risk"))
 
 
 def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
